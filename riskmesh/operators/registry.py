@@ -99,3 +99,20 @@ def cell_universe(mix: DataFrame, social: DataFrame, names: DataFrame) -> DataFr
           for c in ("MICRO_POPULACAO_FACES", "CENSO_MEDIA_V0001", "CENSO_MEDIA_V0002")],
         *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in risk.MACRO_DIVISIONS],
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# active_businesses and geocode_by_postcode return; tests compare the jobs with it.
+ACTIVE_BUSINESSES_SQL = """
+SELECT cnpj, cnae_fiscal_principal, situacao_cadastral, identificador_matriz_filial, cep, sigla_uf,
+       data_inicio_atividade, data_situacao_cadastral
+FROM establishments
+WHERE sigla_uf = 'SP' AND cnae_fiscal_principal IS NOT NULL
+  AND (situacao_cadastral = '02' OR data_situacao_cadastral >= DATE '2022-01-01')
+"""
+
+GEOCODE_BY_POSTCODE_SQL = """
+SELECT e.cnpj, e.cep, CAST(p.centroide.lat AS DOUBLE) AS lat, CAST(p.centroide.lon AS DOUBLE) AS lon
+FROM establishments e JOIN postcodes p ON e.cep = p.cep
+WHERE p.centroide IS NOT NULL
+"""

@@ -771,3 +771,18 @@ def cell_period_severity_flagship(spark: SparkSession, root: str) -> DataFrame:
 
 def calendar_dimension(spark: SparkSession, start=dt.date(2020, 1, 1), end=dt.date(2030, 12, 31)) -> DataFrame:
     return temporal.calendar_dimension(spark, start, end)
+
+
+# Reference SQL (DuckDB) for clean_sector_codes.
+CLEAN_SECTOR_CODES_SQL = """
+WITH raw AS (
+  SELECT 'street_faces' AS source, CD_SETOR AS raw, count(*) AS rows
+  FROM street_faces WHERE CD_SETOR IS NOT NULL GROUP BY CD_SETOR
+  UNION ALL
+  SELECT 'census_rows' AS source, CD_SETOR AS raw, count(*) AS rows
+  FROM census_rows WHERE CD_SETOR IS NOT NULL GROUP BY CD_SETOR),
+c AS (SELECT source, raw, rows,
+             substr(regexp_replace(regexp_replace(raw, '\\.0$', ''), '[^0-9]', '', 'g'), 1, 15) AS clean
+      FROM raw)
+SELECT source, raw, clean, regexp_full_match(clean, '[0-9]{15}') AS valid, rows FROM c
+"""
