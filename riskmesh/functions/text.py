@@ -82,6 +82,10 @@ def _decomposition_tables():
 
 _FOLD_SRC, _FOLD_DST, _FOLD_MULTI = _decomposition_tables()
 
+# Every character Python counts as white space, as one string and as a regex class.
+WHITESPACE = "".join(chr(i) for i in range(0x110000) if chr(i).isspace())
+_WS = "".join(f"\\x{{{ord(ch):04X}}}" for ch in WHITESPACE)
+
 
 def strip_accents(c: Column) -> Column:
     """Compatibility-decompose and drop combining marks (NFKD without Mn)."""
@@ -98,7 +102,21 @@ def _collapse_ws(c: Column) -> Column:
 
 def strip_ws(c: Column) -> Column:
     """Trim all Unicode white space at both ends (Spark's trim only drops spaces)."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITESPACE))
+
+
+def _table_clean(c: Column, keep: str) -> Column:
+    """Shared body of the table cleaners; ``keep`` lists the punctuation that survives.
+
+    Upper-casing and folding come first (folding maps letters to letters, so it
+    commutes with the trim). A folded value made only of kept characters, with
+    no double, leading or trailing space, is already clean and skips the regex
+    chain, which is the common case.
+    """
+    folded = F.translate(F.upper(c), TABLE_FOLD_FROM, TABLE_FOLD_TO)
+    dirty = folded.rlike(f"[^A-Z0-9 {keep}]|  |^ | $")
+    slow = _collapse_ws(F.regexp_replace(strip_ws(folded), f"(?U)[^A-Z0-9\\s{keep}]", " "))
+    return F.coalesce(F.when(dirty, slow).otherwise(folded), F.lit(UNKNOWN))
 
 
 def clean_silver(c: Column) -> Column:
@@ -107,24 +125,22 @@ def clean_silver(c: Column) -> Column:
     The trim happens before punctuation turns into spaces, so a value ending in
     punctuation keeps one trailing space. Null becomes the unknown sentinel.
     """
-    out = strip_ws(F.upper(c))
-    out = F.translate(out, TABLE_FOLD_FROM, TABLE_FOLD_TO)
-    out = F.regexp_replace(out, r"(?U)[^A-Z0-9\s_/:.\-]", " ")
-    return F.coalesce(_collapse_ws(out), F.lit(UNKNOWN))
+    return _table_clean(c, "_/:.\\-")
 
 
 def clean_gold(c: Column) -> Column:
     """Gold table cleaner: the silver cleaner that also blanks / : . and -."""
-    out = strip_ws(F.upper(c))
-    out = F.translate(out, TABLE_FOLD_FROM, TABLE_FOLD_TO)
-    out = F.regexp_replace(out, r"(?U)[^A-Z0-9\s_]", " ")
-    return F.coalesce(_collapse_ws(out), F.lit(UNKNOWN))
+    return _table_clean(c, "_")
 
 
 def _apply_city_aliases(c: Column) -> Column:
-    for wrong, right in CITY_ALIASES:
-        c = F.regexp_replace(c, rf"\b{wrong}\b", right)
-    return c
+    """Rewrite abbreviated city names; one combined test skips the chain for most values."""
+    def chain(v):
+        out = v
+        for wrong, right in CITY_ALIASES:
+            out = F.regexp_replace(out, rf"\b{wrong}\b", right)
+        return F.when(v.rlike(r"\b(" + "|".join(w for w, _ in CITY_ALIASES) + r")\b"), out).otherwise(v)
+    return let(c, chain)
 
 
 def normalize_place(c: Column) -> Column:
@@ -139,7 +155,7 @@ def normalize_place(c: Column) -> Column:
 
 def _normalize_place(c: Column) -> Column:
     out = F.upper(strip_accents(c))
-    out = F.regexp_replace(out, r"(?U)[^A-Z0-9\s]", " ")
+    out = F.regexp_replace(out, f"[^A-Z0-9{_WS}]", " ")
     out = strip_ws(_collapse_ws(out))
     out = strip_ws(_apply_city_aliases(out))
     return F.when(c.isNull() | F.upper(c).isin(PLACE_SENTINELS), F.lit(UNKNOWN)).otherwise(
@@ -155,6 +171,8 @@ def _street_from_place(place: Column) -> Column:
     out = place
     for abbr, full in STREET_ABBREVIATIONS:
         out = F.regexp_replace(out, rf"\b{abbr}\b", full)
+    any_abbr = place.rlike(r"\b(" + "|".join(a for a, _ in STREET_ABBREVIATIONS) + r")\b")
+    out = F.when(any_abbr, out).otherwise(place)
     out = strip_ws(F.regexp_replace(out, r"^(" + "|".join(STREET_TYPES) + r")\s+", ""))
     unknown = place == UNKNOWN
     for term in STREET_BLACKLIST:
@@ -173,7 +191,7 @@ def normalize_label(c: Column) -> Column:
 
 
 def _normalize_label(c: Column) -> Column:
-    out = F.regexp_replace(strip_accents(c), r"(?U)[^a-zA-Z0-9\s]", "")
+    out = F.regexp_replace(strip_accents(c), f"[^a-zA-Z0-9{_WS}]", "")
     out = strip_ws(F.upper(out))
     return F.when(c.isNull() | F.upper(c).isin(LABEL_SENTINELS), F.lit(UNKNOWN)).otherwise(out)
 

@@ -764,11 +764,6 @@ def profile_layer(spark: SparkSession, root: str) -> DataFrame:
     return demography.profile_layer(Lake(spark, root).table("map_features"))
 
 
-def cell_period_severity_flagship(spark: SparkSession, root: str) -> DataFrame:
-    """The headline question: which cells and periods carry the most severity, and the cell's prior year."""
-    return cell_period_severity(spark, root)
-
-
 def calendar_dimension(spark: SparkSession, start=dt.date(2020, 1, 1), end=dt.date(2030, 12, 31)) -> DataFrame:
     return temporal.calendar_dimension(spark, start, end)
 

@@ -30,6 +30,19 @@ class Lake:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
 
+    def wide_table(self, name: str) -> DataFrame:
+        """A fact table for row-heavy work, spread over at least the session's parallelism.
+
+        A small input that lands in one file split would otherwise run every
+        per-row rule in a single task; large inputs already have many splits
+        and are left as they are, with no extra shuffle.
+        """
+        df = self.table(name)
+        target = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+        return df
+
     @property
     def pepper(self) -> str:
         return self._pepper or get_secret(self.spark, "pepper")
@@ -41,7 +54,7 @@ class Lake:
     # --- reports -------------------------------------------------------------
     @cached_property
     def report_cells(self) -> DataFrame:
-        return self.table("report_cells")
+        return self.wide_table("report_cells")
 
     @cached_property
     def sheet_headers(self) -> DataFrame:
@@ -62,7 +75,7 @@ class Lake:
 
     @cached_property
     def faces(self) -> DataFrame:
-        return mesh.street_faces_clean(self.table("street_faces"))
+        return mesh.street_faces_clean(self.wide_table("street_faces"))
 
     @cached_property
     def faces_with_census(self) -> DataFrame:
@@ -119,7 +132,7 @@ class Lake:
     # --- registry ------------------------------------------------------------
     @cached_property
     def registry_rows(self) -> DataFrame:
-        return registry.registry_rows(self.table("establishments"), self.table("postcodes"))
+        return registry.registry_rows(self.wide_table("establishments"), self.table("postcodes"))
 
     @cached_property
     def business_mix(self) -> DataFrame:
