@@ -139,15 +139,19 @@ def tweedie_pipeline(columns: list[str], reg_param: float = 1e-3) -> tuple[Pipel
     return Pipeline(stages=stages), layout
 
 
-def _design_owner(model: PipelineModel, layout: dict) -> list[str]:
-    """Original feature owning each design column, in assembler order."""
-    owners: list[str] = []
-    indexer = next((s for s in model.stages if s.__class__.__name__ == "StringIndexerModel"), None)
-    labels = dict(zip(layout["onehot"] + layout["encoded"], indexer.labelsArray)) if indexer else {}
-    for c in layout["onehot"]:
-        owners += [c] * len(labels[c])
-    owners += list(layout["encoded"])
-    owners += list(layout["numeric"])
+def _design_owner(assembled: DataFrame, layout: dict) -> list[str]:
+    """Original feature owning each design column, read from the assembled vector's attributes."""
+    attrs = assembled.schema["features"].metadata["ml_attr"]["attrs"]
+    by_idx = {a["idx"]: a.get("name", "") for group in attrs.values() for a in group}
+    size = assembled.schema["features"].metadata["ml_attr"]["num_attrs"]
+    prefixes = sorted(
+        [(f"_o_{c}", c) for c in layout["onehot"]] + [(f"_t_{c}", c) for c in layout["encoded"]]
+        + [(f"_n_{c}", c) for c in layout["numeric"]],
+        key=lambda x: -len(x[0]))
+    owners = []
+    for i in range(size):
+        name = by_idx.get(i, "")
+        owners.append(next(c for p, c in prefixes if name == p or name.startswith(p + "_")))
     return owners
 
 
@@ -156,10 +160,11 @@ def fit_tweedie(train_weighted: DataFrame, reg_param: float = 1e-3) -> tuple[Pip
     pipeline, layout = tweedie_pipeline(train_weighted.columns, reg_param)
     model = pipeline.fit(train_weighted)
     glm = model.stages[-1]
-    means = model.transform(train_weighted).agg(Summarizer.mean(F.col("features")).alias("m")).first()["m"]
+    assembled = model.transform(train_weighted)
+    means = assembled.agg(Summarizer.mean(F.col("features")).alias("m")).first()["m"]
     meta = {
         **layout,
-        "owners": _design_owner(model, layout),
+        "owners": _design_owner(assembled, layout),
         "coefficients": [float(x) for x in glm.coefficients.toArray()],
         "intercept": float(glm.intercept),
         "means": [float(x) for x in means.toArray()],
