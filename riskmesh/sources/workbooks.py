@@ -93,11 +93,13 @@ def skipped_sheet(sheet: Column) -> Column:
     return out
 
 
-def sheet_headers(report_cells: DataFrame) -> DataFrame:
-    """One row per (workbook, sheet): status, header_row, data_rows and the header cells.
+def sheet_headers(report_cells: DataFrame, require_complete: bool = False) -> DataFrame:
+    """One row per (workbook, sheet): status, header_row and data_rows.
 
     The header is row 0 when any of its cells maps to a canonical field; else the
-    first of rows 1..20 whose cells map the latitude field; else none.
+    first of rows 1..20 whose cells map the latitude field; else none. With
+    ``require_complete`` (rows arriving over time) a header only counts once
+    every row before it is present, so later arrivals cannot change it.
     """
     early = F.col("row_no") <= HEADER_SEARCH_ROWS
     flags = report_cells.select(
@@ -116,6 +118,9 @@ def sheet_headers(report_cells: DataFrame) -> DataFrame:
     lat_rows = F.filter("flags", lambda f: f.lat_field)
     first_lat = F.array_min(F.transform(lat_rows, lambda f: f.row_no))
     header_row = F.when(row0, F.lit(0)).otherwise(first_lat)
+    if require_complete:
+        seen_before = F.size(F.filter("flags", lambda f: f.row_no < header_row))
+        header_row = F.when(seen_before == header_row, header_row)
     status = (
         F.when(skipped_sheet(F.col("sheet")), F.lit(STATUS_SKIPPED))
         .when(header_row.isNotNull(), F.lit(STATUS_HEADER))
