@@ -463,6 +463,24 @@ def train_risk_model(spark: SparkSession, root: str) -> DataFrame:
         "workbook", "sheet", "row_no", F.col(model.LABEL).alias("label"), "prediction")
 
 
+def boosted_tweedie_model(spark: SparkSession, root: str, folder: str | None = None,
+                          max_rounds: int = 2500) -> DataFrame:
+    """Boost Tweedie trees on the same split, weights and design as the GLM; one row per round run."""
+    from pyspark.ml import PipelineModel
+
+    from riskmesh.operators import boosting
+    t = trained(spark, root)
+    featurizer = PipelineModel(stages=t.model.stages[:-1])
+    train = lake_checkpoint(boosting.design_vectors(featurizer, t.weighted, model.LABEL, "weight"))
+    test = lake_checkpoint(boosting.design_vectors(featurizer, t.test, model.LABEL))
+    booster = boosting.TweedieBooster(spark, folder or work_folder(spark, "boosting"), max_rounds=max_rounds)
+    return booster.fit(train, test)
+
+
+def lake_checkpoint(df: DataFrame) -> DataFrame:
+    return df.checkpoint(eager=True)
+
+
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     return model.regression_metrics(train_risk_model(spark, root))
 
