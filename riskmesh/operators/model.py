@@ -134,7 +134,7 @@ def tweedie_pipeline(columns: list[str], reg_param: float = 1e-3) -> tuple[Pipel
     stages.append(GeneralizedLinearRegression(
         family="tweedie", variancePower=TWEEDIE_POWER, linkPower=0.0, labelCol=LABEL, weightCol="weight",
         featuresCol="features", predictionCol="prediction", linkPredictionCol="link_prediction",
-        regParam=reg_param, maxIter=50, tol=1e-8))
+        regParam=reg_param, maxIter=50, tol=1e-6))
     layout = {"features": feats, "onehot": onehot, "encoded": encoded, "numeric": nums}
     return Pipeline(stages=stages), layout
 
@@ -158,9 +158,12 @@ def _design_owner(assembled: DataFrame, layout: dict) -> list[str]:
 def fit_tweedie(train_weighted: DataFrame, reg_param: float = 1e-3) -> tuple[PipelineModel, dict]:
     """Fit on weighted training rows; returns the model and its explanation metadata."""
     pipeline, layout = tweedie_pipeline(train_weighted.columns, reg_param)
-    model = pipeline.fit(train_weighted)
-    glm = model.stages[-1]
-    assembled = model.transform(train_weighted)
+    stages = pipeline.getStages()
+    featurizer = Pipeline(stages=stages[:-1]).fit(train_weighted)
+    # The solver passes over the design many times; build it once and cut its lineage.
+    assembled = featurizer.transform(train_weighted).checkpoint(eager=True)
+    glm = stages[-1].fit(assembled)
+    model = PipelineModel(stages=[*featurizer.stages, glm])
     means = assembled.agg(Summarizer.mean(F.col("features")).alias("m")).first()["m"]
     meta = {
         **layout,

@@ -298,8 +298,9 @@ def write_incidents(lake: Lake, store: str, years: list[int] | None = None) -> D
     is overwritten with an empty partition so stale rows never survive.
     """
     spark = lake.spark
-    inc = lake.incidents
-    fun = lake.funnel
+    geocoded = lake.materialize(lake.geocoded)
+    inc = incidents.trusted_incidents(geocoded, lake.pepper)
+    fun = incidents.geocode_funnel(geocoded)
     if years is not None:
         inc = inc.filter(F.col("ANO_ARQUIVO").isin(years))
         fun = fun.filter(F.col("ANO_ARQUIVO").isin(years))
@@ -310,7 +311,7 @@ def write_incidents(lake: Lake, store: str, years: list[int] | None = None) -> D
         empty = inc.limit(0).drop("ANO_ARQUIVO")
         for y in sorted(set(years) - present):
             empty.write.mode("overwrite").parquet(f"{store}/incidents/ANO_ARQUIVO={y}")
-    lakeio.write_layer(incidents.unmatched_reports(lake.geocoded), f"{store}/quarantine/{_tag(years)}")
+    lakeio.write_layer(incidents.unmatched_reports(geocoded), f"{store}/quarantine/{_tag(years)}")
     lakeio.write_records_json(fun.join(incidents.period_counts(inc).groupBy("ANO_ARQUIVO").agg(
         F.map_from_entries(F.collect_list(F.struct("SAZON_PERIODO", "rows"))).alias("periods")),
         "ANO_ARQUIVO", "left"), f"{store}/audit/funnel_{_tag(years)}")

@@ -12,6 +12,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Largest lookup (rows) that is broadcast to every task; a lookup row is a few short
+# strings, so this bound keeps a broadcast well under 100 MB. Bigger lookups shuffle.
+BROADCAST_MAX_ROWS = 500_000
+
 from riskmesh.operators import features, incidents, mesh, registry
 from riskmesh.session import ensure_checkpoint_dir, get_secret
 from riskmesh.sources import workbooks
@@ -40,7 +44,9 @@ class Lake:
         df = self.table(name)
         target = self.spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target)
+            # Small enough to sit in few splits, so one checkpointed copy is cheap and every
+            # consumer reads the spread copy instead of repeating the shuffle.
+            df = self.materialize(df.repartition(target))
         return df
 
     @property
@@ -83,7 +89,8 @@ class Lake:
 
     @cached_property
     def faces_in_cells(self) -> DataFrame:
-        return mesh.place_in_cells(self.faces_with_census)
+        """Mesh-sized and read by naming, social, gazetteer and lookups: computed once."""
+        return self.materialize(mesh.place_in_cells(self.faces_with_census))
 
     @cached_property
     def anchors(self) -> DataFrame:
@@ -95,7 +102,8 @@ class Lake:
 
     @cached_property
     def naming(self) -> DataFrame:
-        return mesh.cell_naming(self.anchors, self.pip)
+        """One row per cell, read by every named product: computed once."""
+        return self.materialize(mesh.cell_naming(self.anchors, self.pip))
 
     @cached_property
     def cell_names(self) -> DataFrame:
@@ -119,7 +127,8 @@ class Lake:
 
     @cached_property
     def street_lookup(self) -> DataFrame:
-        return mesh.street_lookup(self.faces_named)
+        """Mesh-sized; the prefix and neighbourhood lookups derive from it: computed once."""
+        return self.materialize(mesh.street_lookup(self.faces_named))
 
     @cached_property
     def prefix_lookup(self) -> DataFrame:
@@ -143,9 +152,16 @@ class Lake:
         return registry.cell_universe(self.business_mix, self.cell_social, self.cell_names)
 
     # --- incidents -----------------------------------------------------------
+    def small_side(self, df: DataFrame) -> DataFrame:
+        """Broadcast a materialised lookup when its counted size is under the bound, else leave it to the planner."""
+        return F.broadcast(df) if df.count() <= BROADCAST_MAX_ROWS else df
+
     @cached_property
     def geocoded(self) -> DataFrame:
-        return incidents.geocode(self.report_rows, self.street_lookup, self.prefix_lookup, self.neighbourhood_lookup)
+        prefixes = self.materialize(self.prefix_lookup)
+        hoods = self.materialize(self.neighbourhood_lookup)
+        return incidents.geocode(self.report_rows, self.small_side(self.street_lookup),
+                                 self.small_side(prefixes), self.small_side(hoods))
 
     @cached_property
     def incidents(self) -> DataFrame:
@@ -155,10 +171,15 @@ class Lake:
     def funnel(self) -> DataFrame:
         return incidents.geocode_funnel(self.geocoded)
 
+    @cached_property
+    def incidents_checkpointed(self) -> DataFrame:
+        """The incident layer computed once: the gold layer reads it for rows and for lag statistics."""
+        return self.materialize(self.incidents)
+
     # --- gold ----------------------------------------------------------------
     @cached_property
     def enriched(self) -> DataFrame:
-        return features.enriched_incidents(self.incidents)
+        return features.enriched_incidents(self.incidents_checkpointed)
 
     @cached_property
     def cell_year_stats(self) -> DataFrame:
@@ -166,7 +187,7 @@ class Lake:
 
     @cached_property
     def training(self) -> DataFrame:
-        return features.training_table(self.incidents, self.cell_universe)
+        return features.training_table(self.incidents_checkpointed, self.cell_universe)
 
     def materialize(self, df: DataFrame) -> DataFrame:
         """Cut lineage by checkpointing to the shared checkpoint folder (survives lost executors)."""
