@@ -26,45 +26,45 @@ FORECAST_YEAR = 2026
 # --- workbooks and parsing ---------------------------------------------------------
 
 def locate_sheet_headers(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).sheet_headers
+    return Lake.open(spark, root).sheet_headers
 
 
 def resolve_report_columns(spark: SparkSession, root: str) -> DataFrame:
-    return workbooks.resolve_report_columns(Lake(spark, root).report_cells)
+    return workbooks.resolve_report_columns(Lake.open(spark, root).report_cells)
 
 
 def report_rows(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).report_rows
+    return Lake.open(spark, root).report_rows
 
 
 def parse_report_coordinates(spark: SparkSession, root: str) -> DataFrame:
-    return incidents.parse_report_coordinates(Lake(spark, root).report_rows)
+    return incidents.parse_report_coordinates(Lake.open(spark, root).report_rows)
 
 
 def parse_report_dates(spark: SparkSession, root: str) -> DataFrame:
-    return incidents.parse_report_dates(Lake(spark, root).report_rows)
+    return incidents.parse_report_dates(Lake.open(spark, root).report_rows)
 
 
 def day_period(spark: SparkSession, root: str) -> DataFrame:
-    return incidents.day_period(Lake(spark, root).report_rows)
+    return incidents.day_period(Lake.open(spark, root).report_rows)
 
 
 def clean_text_columns(spark: SparkSession, root: str) -> DataFrame:
-    return incidents.clean_text_columns(Lake(spark, root).report_rows)
+    return incidents.clean_text_columns(Lake.open(spark, root).report_rows)
 
 
 def normalize_places(spark: SparkSession, root: str) -> DataFrame:
-    return incidents.normalize_places(Lake(spark, root).report_rows)
+    return incidents.normalize_places(Lake.open(spark, root).report_rows)
 
 
 def normalize_streets(spark: SparkSession, root: str) -> DataFrame:
-    return incidents.normalize_streets(Lake(spark, root).report_rows)
+    return incidents.normalize_streets(Lake.open(spark, root).report_rows)
 
 
 def pseudonymize_ids(spark: SparkSession, root: str) -> DataFrame:
     """Distinct raw report and business ids with their keyed hashes and row counts."""
     from riskmesh.functions import risk, text
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     reports = lake.report_rows.filter(F.col("NUM_BO").isNotNull()).select(
         text.clean_silver(F.col("NUM_BO")).alias("raw")).groupBy("raw").agg(F.count(F.lit(1)).alias("rows"))
     reports = reports.select(F.lit("REPORT").alias("kind"), "raw",
@@ -79,16 +79,16 @@ def pseudonymize_ids(spark: SparkSession, root: str) -> DataFrame:
 # --- mesh ------------------------------------------------------------------------
 
 def census_sectors_clean(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).sectors
+    return Lake.open(spark, root).sectors
 
 
 def street_faces_clean(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).faces
+    return Lake.open(spark, root).faces
 
 
 def clean_sector_codes(spark: SparkSession, root: str) -> DataFrame:
     from riskmesh.functions import text
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     parts = []
     for source, name in (("street_faces", "street_faces"), ("census_rows", "census_rows")):
         parts.append(lake.table(name).filter(F.col("CD_SETOR").isNotNull()).groupBy(
@@ -101,7 +101,7 @@ def clean_sector_codes(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_labels(spark: SparkSession, root: str) -> DataFrame:
     from riskmesh.functions import text
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     sources = [
         ("street_faces.RUA", lake.faces, "RUA"),
         ("census_rows.NM_MUN", lake.table("census_rows"), "NM_MUN"),
@@ -117,39 +117,39 @@ def normalize_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def faces_with_census(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).faces_with_census
+    return Lake.open(spark, root).faces_with_census
 
 
 def cell_anchor(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).anchors
+    return Lake.open(spark, root).anchors
 
 
 def point_in_polygon(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).pip
+    return Lake.open(spark, root).pip
 
 
 def cell_names(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).cell_names
+    return Lake.open(spark, root).cell_names
 
 
 def nest_gazetteer(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).gazetteer
+    return Lake.open(spark, root).gazetteer
 
 
 def flatten_gazetteer(spark: SparkSession, root: str) -> DataFrame:
-    return mesh.flatten_gazetteer(Lake(spark, root).gazetteer)
+    return mesh.flatten_gazetteer(Lake.open(spark, root).gazetteer)
 
 
 def cell_social(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).cell_social
+    return Lake.open(spark, root).cell_social
 
 
 def business_mix(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).business_mix
+    return Lake.open(spark, root).business_mix
 
 
 def mesh_coverage(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return mesh.mesh_coverage(lake.faces_with_census, lake.faces_named, lake.cell_names)
 
 
@@ -159,7 +159,7 @@ def approx_mesh_coverage(spark: SparkSession, root: str, rsd: float = 0.01, exac
     One pass gives all four estimates; a measure whose estimate is small is
     recounted exactly, which is cheap precisely because it is small.
     """
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     fn = lake.faces_named
     specs = {
         "cities": (fn, ["CIDADE"]),
@@ -181,20 +181,20 @@ def approx_mesh_coverage(spark: SparkSession, root: str, rsd: float = 0.01, exac
 
 
 def street_lookup(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).street_lookup
+    return Lake.open(spark, root).street_lookup
 
 
 def prefix_lookup(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).prefix_lookup
+    return Lake.open(spark, root).prefix_lookup
 
 
 def neighbourhood_lookup(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).neighbourhood_lookup
+    return Lake.open(spark, root).neighbourhood_lookup
 
 
 def cell_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Every face centroid, POI, registry point and usable report point on the grid, counted per source."""
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     faces = lake.faces.select(geo.hex_cell(F.col("LON"), F.col("LAT")).alias("cell"), F.lit("faces").alias("src"))
     pois = lake.table("pois").filter(F.col("geom").isNotNull()).select(
         geo.hex_cell(F.col("geom.lon"), F.col("geom.lat")).alias("cell"), F.lit("pois").alias("src"))
@@ -211,7 +211,7 @@ def cell_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def build_mesh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the gazetteer, per-cell social and business-mix tables and the coverage audit; return the gazetteer."""
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     out = out or work_folder(spark, "mesh")
     lakeio.write_layer(lake.gazetteer, f"{out}/gazetteer")
     lakeio.write_layer(lake.cell_social, f"{out}/cell_social")
@@ -224,11 +224,11 @@ def build_mesh(spark: SparkSession, root: str, out: str | None = None) -> DataFr
 # --- registry ----------------------------------------------------------------------
 
 def active_businesses(spark: SparkSession, root: str) -> DataFrame:
-    return registry.active_businesses(Lake(spark, root).table("establishments"))
+    return registry.active_businesses(Lake.open(spark, root).table("establishments"))
 
 
 def geocode_by_postcode(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return registry.geocode_by_postcode(lake.table("establishments"), lake.table("postcodes")).select(
         "cnpj", "cep", "lat", "lon")
 
@@ -238,7 +238,7 @@ def _registry_export(lake: Lake) -> DataFrame:
 
 
 def registry_export_if_absent(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     target = target or work_folder(spark, "registry_export")
     exported, rows = lakeio.export_if_absent(_registry_export(lake), target)
     return spark.createDataFrame([(exported, rows)], "exported boolean, rows_in_target bigint")
@@ -257,7 +257,7 @@ def retype_registry(df: DataFrame) -> DataFrame:
 
 def build_registry(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Export the pseudonymised registry only when the target is empty, then compact it into a new folder."""
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     base = target or work_folder(spark, "registry")
     lakeio.export_if_absent(_registry_export(lake), f"{base}/export")
     return lakeio.compact_files(spark, f"{base}/export", f"{base}/compacted", retype=retype_registry)
@@ -266,24 +266,24 @@ def build_registry(spark: SparkSession, root: str, target: str | None = None) ->
 # --- incidents ---------------------------------------------------------------------
 
 def geocode_cascade(spark: SparkSession, root: str) -> DataFrame:
-    return incidents.geocode_cascade(Lake(spark, root).geocoded)
+    return incidents.geocode_cascade(Lake.open(spark, root).geocoded)
 
 
 def geocode_funnel(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).funnel
+    return Lake.open(spark, root).funnel
 
 
 def funnel_totals(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return incidents.funnel_totals(lake.funnel, lake.incidents)
 
 
 def period_counts(spark: SparkSession, root: str) -> DataFrame:
-    return incidents.period_counts(Lake(spark, root).incidents)
+    return incidents.period_counts(Lake.open(spark, root).incidents)
 
 
 def unmatched_reports(spark: SparkSession, root: str) -> DataFrame:
-    return incidents.unmatched_reports(Lake(spark, root).geocoded)
+    return incidents.unmatched_reports(Lake.open(spark, root).geocoded)
 
 
 INCIDENT_COLUMNS = ["workbook", "sheet", "row_no", "ANO_ARQUIVO", "NUM_BO", "MUNICIPIO", "BAIRRO", "LOGRADOURO",
@@ -324,7 +324,7 @@ def _tag(years):
 
 
 def build_incidents(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     lake.pepper  # fail early on a missing secret
     store = store or work_folder(spark, "incident_store")
     return write_incidents(lake, store).select(*INCIDENT_COLUMNS)
@@ -333,7 +333,7 @@ def build_incidents(spark: SparkSession, root: str, store: str | None = None) ->
 def rerun_incident_year(spark: SparkSession, root: str, years: list[int] | None = None,
                         store: str | None = None) -> DataFrame:
     """Rerun chosen workbook years into an existing store; other years keep their rows."""
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     if store is None:
         store = work_folder(spark, "incident_store")
         write_incidents(lake, store)
@@ -345,7 +345,7 @@ def rerun_incident_year(spark: SparkSession, root: str, years: list[int] | None
 
 
 def approx_distinct_reports(spark: SparkSession, root: str) -> DataFrame:
-    return incidents.approx_distinct_reports(Lake(spark, root).incidents)
+    return incidents.approx_distinct_reports(Lake.open(spark, root).incidents)
 
 
 def read_drifting_incidents(spark: SparkSession, folder: str) -> DataFrame:
@@ -364,39 +364,39 @@ def read_drifting_incidents(spark: SparkSession, folder: str) -> DataFrame:
 # --- gold --------------------------------------------------------------------------
 
 def refine_period(spark: SparkSession, root: str) -> DataFrame:
-    return features.refine_period(Lake(spark, root).incidents).select(
+    return features.refine_period(Lake.open(spark, root).incidents).select(
         "workbook", "sheet", "row_no", "hour_int", "SAZON_PERIODO")
 
 
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:
-    return temporal.calendar_columns(Lake(spark, root).incidents).select(
+    return temporal.calendar_columns(Lake.open(spark, root).incidents).select(
         "workbook", "sheet", "row_no", "ANO_OCORRENCIA", "FEAT_MES", "FEAT_DIA_SEMANA", "FEAT_TIPO_DIA")
 
 
 def offence_profile_weight(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).enriched.select(
+    return Lake.open(spark, root).enriched.select(
         "workbook", "sheet", "row_no", "FEAT_PERFIL_VITIMA", "LABEL_PESO_RISCO", "FEAT_CONTEXTO_CRITICO")
 
 
 def cell_year_stats(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).cell_year_stats
+    return Lake.open(spark, root).cell_year_stats
 
 
 def prior_year_features(spark: SparkSession, root: str) -> DataFrame:
-    return features.prior_year_features(Lake(spark, root).enriched)
+    return features.prior_year_features(Lake.open(spark, root).enriched)
 
 
 def cell_period_severity(spark: SparkSession, root: str) -> DataFrame:
-    return features.cell_period_severity(Lake(spark, root).enriched)
+    return features.cell_period_severity(Lake.open(spark, root).enriched)
 
 
 def cell_universe(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).cell_universe
+    return Lake.open(spark, root).cell_universe
 
 
 def build_training_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the training table as zstd Parquet and its label counts as the audit; return the table."""
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     out = out or work_folder(spark, "training")
     lakeio.write_layer(lake.training, f"{out}/abt")
     table = spark.read.parquet(f"{out}/abt")
@@ -405,11 +405,11 @@ def build_training_table(spark: SparkSession, root: str, out: str | None = None)
 
 
 def label_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return features.label_distribution(Lake(spark, root).training)
+    return features.label_distribution(Lake.open(spark, root).training)
 
 
 def hotspot_cells(spark: SparkSession, root: str) -> DataFrame:
-    return features.hotspot_cells(Lake(spark, root).training)
+    return features.hotspot_cells(Lake.open(spark, root).training)
 
 
 # --- model -------------------------------------------------------------------------
@@ -438,22 +438,22 @@ def trained(spark: SparkSession, root: str) -> Trained:
     """The model for ``root``, fitted once per session and reused by every scoring job."""
     key = (spark.sparkContext.applicationId, root)
     if key not in _TRAINED:
-        _TRAINED[key] = Trained(Lake(spark, root), work_folder(spark, "model"))
+        _TRAINED[key] = Trained(Lake.open(spark, root), work_folder(spark, "model"))
     return _TRAINED[key]
 
 
 def temporal_split(spark: SparkSession, root: str) -> DataFrame:
-    return model.temporal_split(Lake(spark, root).training).select(
+    return model.temporal_split(Lake.open(spark, root).training).select(
         "workbook", "sheet", "row_no", "position", "split")
 
 
 def sanitize_categoricals(spark: SparkSession, root: str) -> DataFrame:
-    return model.sanitize_categoricals(Lake(spark, root).training).select(
+    return model.sanitize_categoricals(Lake.open(spark, root).training).select(
         "workbook", "sheet", "row_no", *model.CATEGORICAL)
 
 
 def sample_weights(spark: SparkSession, root: str) -> DataFrame:
-    split = model.temporal_split(Lake(spark, root).training)
+    split = model.temporal_split(Lake.open(spark, root).training)
     return model.sample_weights(split.filter(F.col("split") == "TRAIN")).select(
         "workbook", "sheet", "row_no", "weight", "weight_max")
 
@@ -493,7 +493,7 @@ def score_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_rows(spark: SparkSession, root: str, k: int = SAMPLE_TRAINING) -> DataFrame:
-    return model.sample_rows(Lake(spark, root).training, k).select("workbook", "sheet", "row_no")
+    return model.sample_rows(Lake.open(spark, root).training, k).select("workbook", "sheet", "row_no")
 
 
 def _test_explanations(t: Trained) -> DataFrame:
@@ -537,16 +537,16 @@ def train_and_report(spark: SparkSession, root: str) -> DataFrame:
 # --- dossier and serving -----------------------------------------------------------
 
 def cell_profile(spark: SparkSession, root: str) -> DataFrame:
-    return dossier.cell_profile(Lake(spark, root).training)
+    return dossier.cell_profile(Lake.open(spark, root).training)
 
 
 def scenario_grid(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return dossier.scenario_grid(dossier.cell_profile(lake.training), lake.cell_year_stats)
 
 
 def past_and_scenarios(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     scen = dossier.scenario_grid(dossier.cell_profile(lake.training), lake.cell_year_stats)
     return dossier.past_and_scenarios(lake.training, scen)
 
@@ -709,7 +709,7 @@ def check_contract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_invariants(spark: SparkSession, root: str) -> DataFrame:
-    sev = features.cell_period_severity(Lake(spark, root).enriched)
+    sev = features.cell_period_severity(Lake.open(spark, root).enriched)
     rules = {"NON_NEGATIVE": F.col("severity") >= 0, "AT_LEAST_COUNT": F.col("severity") >= F.col("incidents")}
     agg = sev.agg(F.count(F.lit(1)).alias("checked"),
                   *[F.count_if(~F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules.items()])
@@ -719,7 +719,7 @@ def check_invariants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_cell_ids(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     layers = [("build_incidents", lake.incidents), ("cell_names", lake.cell_names),
               ("cell_social", lake.cell_social), ("business_mix", lake.business_mix),
               ("cell_universe", lake.cell_universe), ("build_training_table", lake.training)]
@@ -736,27 +736,27 @@ def check_cell_ids(spark: SparkSession, root: str) -> DataFrame:
 # --- demography, POIs and the map extract ------------------------------------------
 
 def major_roads(spark: SparkSession, root: str) -> DataFrame:
-    return demography.major_roads(Lake(spark, root).table("map_features"))
+    return demography.major_roads(Lake.open(spark, root).table("map_features"))
 
 
 def sector_centroids(spark: SparkSession, root: str) -> DataFrame:
-    return demography.sector_centroids(Lake(spark, root).table("sector_shapes"))
+    return demography.sector_centroids(Lake.open(spark, root).table("sector_shapes"))
 
 
 def sector_jobs(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     return demography.sector_jobs(lake.table("sector_shapes"), lake.table("employment"))
 
 
 def nearest_road_distance(spark: SparkSession, root: str) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     pts = demography.sector_centroids(demography.state_sectors(lake.table("sector_shapes")))
     return demography.nearest_road_distance(pts.select("id_setor", "lon", "lat"),
                                             demography.major_roads(lake.table("map_features")))
 
 
 def build_demography(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     out = out or work_folder(spark, "demography")
     lakeio.write_layer(demography.build_demography(lake.table("sector_shapes"), lake.table("employment"),
                                                    lake.table("map_features")), out)
@@ -764,14 +764,14 @@ def build_demography(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def build_poi_mesh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     out = out or work_folder(spark, "poi_mesh")
     lakeio.write_layer(demography.build_poi_mesh(lake.table("pois")), out)
     return spark.read.parquet(out)
 
 
 def clip_map_extract(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     out = out or work_folder(spark, "map_clip")
     nodes, ways = demography.clip_map_extract(lake.table("map_nodes"), lake.table("map_ways"))
     lakeio.write_layer(nodes, f"{out}/nodes")
@@ -780,7 +780,7 @@ def clip_map_extract(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def profile_layer(spark: SparkSession, root: str) -> DataFrame:
-    return demography.profile_layer(Lake(spark, root).table("map_features"))
+    return demography.profile_layer(Lake.open(spark, root).table("map_features"))
 
 
 def calendar_dimension(spark: SparkSession, start=dt.date(2020, 1, 1), end=dt.date(2030, 12, 31)) -> DataFrame:

@@ -24,6 +24,23 @@ from riskmesh.sources import workbooks
 class Lake:
     """Raw tables under ``root`` (``<root>/<name>.parquet``) and every layer derived from them."""
 
+    _open: dict[tuple, "Lake"] = {}
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Lake":
+        """The session's lake over ``root``: layers materialised once are reused by later jobs.
+
+        Keyed by session, folder and the configured secrets, so a new key or a new
+        session builds fresh layers.
+        """
+        import os
+        secrets = tuple(spark.conf.get(f"spark.riskmesh.secret.{n}", None) or os.environ.get(f"RISKMESH_{n.upper()}")
+                        for n in ("pepper", "salt"))
+        key = (spark.sparkContext.applicationId, root.rstrip("/"), secrets)
+        if key not in cls._open:
+            cls._open[key] = cls(spark, root)
+        return cls._open[key]
+
     def __init__(self, spark: SparkSession, root: str, pepper: str | None = None, salt: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")

@@ -21,7 +21,7 @@ def ingest(spark: SparkSession, root: str, out: str, glob: str = "report_cells*.
     The mesh tables come from ``root``; workbook rows land in ``landing``
     (``root`` itself when not given).
     """
-    lake = Lake(spark, root)
+    lake = Lake.open(spark, root)
     streets = lake.materialize(lake.street_lookup)
     prefixes = lake.materialize(lake.prefix_lookup)
     hoods = lake.materialize(lake.neighbourhood_lookup)
