@@ -18,6 +18,17 @@ from riskmesh.plans.lake import Lake
 from riskmesh.session import work_folder
 from riskmesh.sources import lakeio, workbooks
 
+def _keep(spark: SparkSession, df: DataFrame, name: str, audit: bool = False) -> DataFrame:
+    """Materialise a result once, write it (JSON for audits, Parquet for tables) and return it."""
+    df = df.checkpoint(eager=True)
+    target = work_folder(spark, name)
+    if audit:
+        lakeio.write_records_json(df, target)
+    else:
+        lakeio.write_layer(df, target)
+    return df
+
+
 SAMPLE_TRAINING = 3000
 SAMPLE_DOSSIER = 35000
 FORECAST_YEAR = 2026
@@ -145,12 +156,16 @@ def cell_social(spark: SparkSession, root: str) -> DataFrame:
 
 
 def business_mix(spark: SparkSession, root: str) -> DataFrame:
-    return Lake.open(spark, root).business_mix
+    """Per (cell, division) counts; the wide INFRA_DIV_<nn> table is written beside them."""
+    mix = Lake.open(spark, root).business_mix
+    lakeio.write_layer(registry.business_mix_wide(mix), work_folder(spark, "business_mix_wide"))
+    return mix
 
 
 def mesh_coverage(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake.open(spark, root)
-    return mesh.mesh_coverage(lake.faces_with_census, lake.faces_named, lake.cell_names)
+    cov = mesh.mesh_coverage(lake.faces_with_census, lake.faces_named, lake.cell_names)
+    return _keep(spark, cov, "audit_mesh_coverage", audit=True)
 
 
 def approx_mesh_coverage(spark: SparkSession, root: str, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
@@ -270,12 +285,13 @@ def geocode_cascade(spark: SparkSession, root: str) -> DataFrame:
 
 
 def geocode_funnel(spark: SparkSession, root: str) -> DataFrame:
-    return Lake.open(spark, root).funnel
+    return _keep(spark, Lake.open(spark, root).funnel, "audit_geocode_funnel", audit=True)
 
 
 def funnel_totals(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake.open(spark, root)
-    return incidents.funnel_totals(lake.funnel, lake.incidents)
+    totals = incidents.funnel_totals(lake.funnel, lake.incidents_checkpointed)
+    return _keep(spark, totals, "audit_funnel_totals", audit=True)
 
 
 def period_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -283,7 +299,7 @@ def period_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unmatched_reports(spark: SparkSession, root: str) -> DataFrame:
-    return incidents.unmatched_reports(Lake.open(spark, root).geocoded)
+    return _keep(spark, incidents.unmatched_reports(Lake.open(spark, root).geocoded), "quarantine")
 
 
 INCIDENT_COLUMNS = ["workbook", "sheet", "row_no", "ANO_ARQUIVO", "NUM_BO", "MUNICIPIO", "BAIRRO", "LOGRADOURO",
@@ -483,7 +499,7 @@ def lake_checkpoint(df: DataFrame) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return model.regression_metrics(train_risk_model(spark, root))
+    return _keep(spark, model.regression_metrics(train_risk_model(spark, root)), "audit_training", audit=True)
 
 
 def score_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -507,7 +523,8 @@ def explain_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     t = trained(spark, root)
-    return model.feature_importance(_test_explanations(t), t.meta["features"])
+    imp = model.feature_importance(_test_explanations(t), t.meta["features"])
+    return _keep(spark, imp, "importances", audit=True)
 
 
 def top_features(spark: SparkSession, root: str) -> DataFrame:
@@ -594,7 +611,7 @@ def _attribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attribution_by_area(spark: SparkSession, root: str) -> DataFrame:
-    return _attribution(spark, root)
+    return _keep(spark, _attribution(spark, root), "attribution")
 
 
 DOSSIER_COLUMNS = ["H3_INDEX", "CIDADE", "BAIRRO", "DATAOCORRENCIA", "SAZON_PERIODO", "FEAT_TIPO_DIA",
@@ -620,7 +637,8 @@ def build_dossier(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 
 def score_summary(spark: SparkSession, root: str) -> DataFrame:
-    return dossier.score_summary(_dossier(spark, root), _attribution(spark, root))
+    summary = dossier.score_summary(_dossier(spark, root), _attribution(spark, root))
+    return _keep(spark, summary, "audit_scoring", audit=True)
 
 
 def serving_labels(spark: SparkSession, root: str) -> DataFrame:
