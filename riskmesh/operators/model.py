@@ -248,11 +248,26 @@ def regression_metrics(pred: DataFrame, label: str = "label", prediction: str =
 def sample_rows(df: DataFrame, k: int, seed: int = SEED, key: list[str] = KEY) -> DataFrame:
     """Exactly min(k, n) rows, uniform and reproducible: the k smallest seeded hashes of the row key.
 
-    Spark plans this as a per-partition top-k followed by one merge of at most
-    k rows per partition, so no full sort happens.
+    The 64-bit hash is uniform, so a threshold placed for a little more than k
+    expected rows keeps a candidate set of about k rows in one filtering pass
+    (widened until it holds at least k); the exact k smallest are then taken
+    from the candidates only. No task or driver ever sees more than a few times
+    k rows, however large the table or its partition count.
     """
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in key])
-    return df.withColumn("_h", h).orderBy("_h", *key).limit(k).drop("_h")
+    hashed = df.withColumn("_h", h)
+    n = hashed.count()
+    if n <= k:
+        return hashed.drop("_h")
+    frac = min(1.0, (k + 6 * k ** 0.5 + 100) / n)
+    while True:
+        bound = -(2 ** 63) + int(frac * (2 ** 64)) if frac < 1.0 else None
+        cand = hashed if bound is None else hashed.filter(F.col("_h") < F.lit(bound))
+        cand = cand.checkpoint(eager=True)
+        if bound is None or cand.count() >= k:
+            break
+        frac = min(1.0, frac * 2)
+    return cand.orderBy("_h", *key).limit(k).drop("_h")
 
 
 def calibrate(df: DataFrame, raw: str = "raw_prediction", out: str = "RISCO_PREDITO_IA",

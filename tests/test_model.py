@@ -92,3 +92,13 @@ def test_attributions_add_up(spark, trained):
                                                                                   F.abs("link_prediction")))
     assert bad.count() == 0
     assert shap.count() == trained.test.count()
+
+
+def test_threshold_sample_equals_global_sort(spark):
+    df = spark.range(20000).select(F.lit("w").alias("workbook"), (F.col("id") % 7).cast("string").alias("sheet"),
+                                   F.col("id").cast("int").alias("row_no"))
+    h = F.xxhash64(F.lit(model.SEED), F.col("workbook"), F.col("sheet"), F.col("row_no"))
+    expect = {tuple(r) for r in df.withColumn("_h", h).orderBy("_h", *model.KEY).limit(500)
+              .select(*model.KEY).collect()}
+    got = {tuple(r) for r in model.sample_rows(df, 500).select(*model.KEY).collect()}
+    assert got == expect
