@@ -236,3 +236,18 @@ def neighbourhood_lookup(streets: DataFrame) -> DataFrame:
     return votes.groupBy("city_key", "hood_key").agg(
         F.min_by(F.struct("cell", "votes"), F.struct(-F.col("votes"), F.col("cell"))).alias("w")
     ).select("city_key", "hood_key", "w.cell", "w.votes")
+
+
+# Reference SQL (DuckDB) for census_sectors_clean.
+CENSUS_SECTORS_SQL = """
+WITH c AS (
+  SELECT substr(regexp_replace(regexp_replace(CD_SETOR, '\\.0$', ''), '[^0-9]', '', 'g'), 1, 15) AS CD_SETOR,
+         coalesce(NM_MUN, 'DESCONHECIDO') AS CID_CENSO,
+         coalesce(CASE WHEN trim(NM_BAIRRO) <> '' THEN NM_BAIRRO END,
+                  CASE WHEN trim(NM_SUBDIST) <> '' THEN NM_SUBDIST END,
+                  CASE WHEN trim(NM_DISTR) <> '' THEN NM_DISTR END, 'DESCONHECIDO') AS BAI_CENSO,
+         TRY_CAST(regexp_replace(V0001, '^([^,]*),', '\\1.') AS DOUBLE) AS CENSO_POPULACAO,
+         TRY_CAST(regexp_replace(V0002, '^([^,]*),', '\\1.') AS DOUBLE) AS CENSO_RENDA
+  FROM census_rows)
+SELECT * FROM c WHERE length(CD_SETOR) = 15
+"""

@@ -192,3 +192,33 @@ def report_rows(report_cells: DataFrame, mappings: DataFrame | None = None) -> D
 def workbook_year(workbook: Column) -> Column:
     """Four-digit year in the workbook file name."""
     return F.regexp_substr(workbook, F.lit(r"[0-9]{4}")).cast("int")
+
+
+def _any_pattern_sql() -> str:
+    return "|".join(p for _, pats in HEADER_PATTERNS for p in pats)
+
+
+# Reference SQL (DuckDB) for locate_sheet_headers, built from the same pattern lists.
+LOCATE_SHEET_HEADERS_SQL = f"""
+WITH flags AS (
+  SELECT workbook, sheet, row_no,
+         row_no = 0 AND coalesce(list_bool_or(list_transform(cells, lambda c: coalesce(regexp_matches(
+             regexp_replace(upper(c), '[^\\p{{L}}\\p{{N}}_]', '', 'g'), '(?i)({_any_pattern_sql()})'), false))), false)
+           AS any_field,
+         row_no BETWEEN 1 AND {HEADER_SEARCH_ROWS} AND coalesce(list_bool_or(list_transform(cells, lambda c: coalesce(
+             regexp_matches(regexp_replace(upper(c), '[^\\p{{L}}\\p{{N}}_]', '', 'g'),
+                            '(?i)({"|".join(dict(HEADER_PATTERNS)["LATITUDE"])})'), false))), false) AS lat_field
+  FROM report_cells),
+s AS (
+  SELECT workbook, sheet, CASE WHEN bool_or(any_field) THEN 0 ELSE min(CASE WHEN lat_field THEN row_no END) END AS hr
+  FROM flags GROUP BY workbook, sheet),
+t AS (
+  SELECT s.workbook, s.sheet, s.hr,
+         CASE WHEN regexp_matches(upper(s.sheet), '{"|".join(SKIPPED_SHEET_TERMS)}') THEN 'SKIPPED'
+              WHEN s.hr IS NOT NULL THEN 'HEADER' ELSE 'NO_HEADER' END AS status
+  FROM s)
+SELECT t.workbook, t.sheet, t.status, CASE WHEN t.status = 'HEADER' THEN t.hr END::INTEGER AS header_row,
+       CASE WHEN t.status = 'HEADER' THEN count(*) FILTER (WHERE r.row_no > t.hr) ELSE 0 END::BIGINT AS data_rows
+FROM t JOIN report_cells r ON r.workbook = t.workbook AND r.sheet = t.sheet
+GROUP BY t.workbook, t.sheet, t.status, t.hr
+"""
