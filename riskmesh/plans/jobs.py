@@ -513,8 +513,12 @@ def sample_rows(spark: SparkSession, root: str, k: int = SAMPLE_TRAINING) -> Dat
 
 
 def _test_explanations(t: Trained) -> DataFrame:
-    sample = model.sample_rows(t.test, SAMPLE_TRAINING)
-    return model.explain(t.model, t.meta, sample, ["workbook", "sheet", "row_no", "CIDADE", "BAIRRO"])
+    """Attributions for the sampled test rows, computed once per fitted model."""
+    if getattr(t, "_explained", None) is None:
+        sample = model.sample_rows(t.test, SAMPLE_TRAINING)
+        t._explained = model.explain(t.model, t.meta, sample, ["workbook", "sheet", "row_no", "CIDADE", "BAIRRO"]
+                                     ).checkpoint(eager=True)
+    return t._explained
 
 
 def explain_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -535,7 +539,7 @@ def train_and_report(spark: SparkSession, root: str) -> DataFrame:
     """Fit (or reuse) the model, write importances and metrics as JSON, print the top features."""
     t = trained(spark, root)
     folder = t.path.rsplit("/", 1)[0]
-    imp = model.feature_importance(_test_explanations(t), t.meta["features"])
+    imp = model.feature_importance(_test_explanations(t), t.meta["features"]).checkpoint(eager=True)
     lakeio.write_records_json(imp, f"{folder}/importances")
     m = model.regression_metrics(model.score(t.model, t.test).select(
         F.col(model.LABEL).alias("label"), "prediction")).first()
