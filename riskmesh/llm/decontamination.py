@@ -151,19 +151,16 @@ def _near(found: Column, slack: int) -> Column:
                                lambda b, a: (b["place"] != a["place"]) & (b["start"] - a["start"] <= slack)), lambda x: x)
 
 
-def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 3) -> DataFrame:
-    """What of a benchmark (item_id, text) each of ``docs`` (doc_id, text) contains.
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text().alias("text"), F.md5(_text()).alias("text_key"))
 
-    Words are runs of ASCII letters, digits and anything beyond ASCII, with A-Z lower-cased. A passage
-    matches where ``window`` consecutive words of an item occur; a shorter item must occur whole.
-    Returns one row for each row of ``docs``: doc_id, n_words, n_hit (words inside matches), item_ids
-    (matched items, sorted as strings) and n_near (items that match at least by proximity: two rare
-    words at their distance in the item, give or take ``slack``).
 
-    Null or empty texts have no words and match nothing, on either side. Items without item_id count
-    in n_hit only. Repeated rows get equal results; other columns are ignored.
-    """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn("text_key", F.md5("text"))
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
+def _searched(docs: DataFrame, items: DataFrame, window: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The index of keyed ``docs``, the alignments in it, and the exact matches."""
     items = saved(item_words(items), "benchmark_words")
     counts = term_counts(docs, _known(items.select(F.explode("words")).distinct()))
     places = saved(rare_places(items, counts, window), "rare_places")
@@ -174,9 +171,31 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 10, slack
     needed = places.groupBy("item").agg(F.least(F.countDistinct("place"), F.lit(2)).alias("needed"))
     starts = (found.groupBy("text_key", "item", "start").agg(F.count("*").alias("n")).join(small_side(needed), "item")
               .filter("n >= needed").select("text_key", "item", "start"))
-    exact = exact_matches(docs, saved(starts, "starts"), items, window)
+    return index, found, exact_matches(docs, saved(starts, "starts"), items, window)
+
+
+def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 3) -> DataFrame:
+    """What of a benchmark (item_id, text) each of ``docs`` (doc_id, text) contains.
+
+    Words are runs of ASCII letters, digits and anything beyond ASCII, with A-Z lower-cased. A passage
+    matches where ``window`` consecutive words of an item occur; a shorter item must occur whole.
+    Returns one row for each row of ``docs``: doc_id, n_words, n_hit (words inside matches), item_ids
+    (matched items, sorted as strings) and n_near (items that match at least by proximity: two rare
+    words at their distance in the item, give or take ``slack``).
+
+    Null or empty texts have no words and match nothing, on either side. Items without item_id count
+    in n_hit only. Repeated rows get equal results; other columns are ignored.
+    """
+    index, found, exact = _searched(_keyed(docs), items, window)
     near = (found.groupBy("text_key", "item").agg(F.collect_set(F.struct("start", "place")).alias("found"))
             .filter(_near(F.col("found"), slack)).groupBy("text_key").agg(F.count("*").alias("n_near")))
     return (index.select("doc_id", "text_key", "n_words").join(exact, "text_key", "left").join(near, "text_key", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"), F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near")))
+
+
+def without_matches(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+    """The rows of ``docs`` that contain no window of ``items``, unchanged."""
+    exact = _searched(_keyed(docs), items, window)[2]
+    found = saved(exact.filter("n_hit > 0").select(F.col("text_key").alias("_text_key")), "contaminated_texts")
+    return docs.withColumn("_text_key", F.md5(_text())).join(small_side(found), "_text_key", "left_anti").select(docs.columns)

@@ -193,3 +193,18 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     return (signed.drop("keys").join(nodes, "digest", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("node", "doc_id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+
+
+def without_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates; rows without doc_id all stay.
+
+    Of rows that repeat both doc_id and text, one stays.
+    """
+    groups = saved(near_duplicates(docs, percent, shingle_words), "groups")
+    rest = docs.join(small_side(groups.filter("NOT kept").select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    repeated = groups.filter("kept AND doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    repeated = saved(repeated, "repeated_ids")
+    if repeated.isEmpty():
+        return rest
+    single = rest.join(small_side(repeated), "doc_id", "left_anti").select(docs.columns)
+    return single.union(rest.join(small_side(repeated), "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))

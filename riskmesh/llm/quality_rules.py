@@ -79,6 +79,27 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame) -> Column:
     return F.split(F.lit(",".join(f"{w:.4f}" for w in weights)), ",").cast("array<double>")
 
 
+def verdict(text: Column, weights: Column, threshold: float) -> Column:
+    """A struct of what ``quality_rules`` returns for a text; each part is computed once."""
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^ \t-\r]"))
+
+    def counted(words: Column) -> Column:
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
+            bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            bound(window_hashes(words), lambda w: repeated_words(w)).alias("n_repeat_words"),
+            bound(ngram_buckets(words), lambda b: F.aggregate(b, F.lit(0.0), lambda total, i: total + F.get(weights, i.cast("int")))
+                  / F.greatest(F.size(b), F.lit(1))).alias("score"))
+
+    def judged(q: Column) -> Column:
+        failed = (q["n_words"] < 20) | (100 * q["n_repeat_words"] > 30 * q["n_words"])
+        counts = [q[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score")]
+        return F.struct(*counts, failed.alias("base_failed"), (~failed & (q["score"] >= threshold)).alias("kept"))
+    return bound(bound(words_of(text), counted), judged)
+
+
 def quality_rules(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Counts, score and verdict for each row of ``docs`` (doc_id, text).
 
@@ -88,18 +109,11 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, threshold: float = THRESH
     kept. A null or empty text has no words, score 0, and fails. Repeated rows get equal results;
     other columns are ignored.
     """
-    docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    weights = ngram_weights(docs, trusted)
-    text, words = F.col("text"), F.col("words")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^ \t-\r]"))
-    counted = docs.withColumn("words", words_of(text)).withColumn("windows", window_hashes(words)).select(
-        "doc_id",
-        F.size(words).cast("long").alias("n_words"),
-        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-        F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("windows")).alias("n_repeat_words"),
-        bound(ngram_buckets(words), lambda b: F.aggregate(b, F.lit(0.0), lambda total, i: total + F.get(weights, i.cast("int")))
-              / F.greatest(F.size(b), F.lit(1))).alias("score"))
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return counted.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= threshold))
+    found = docs.select("doc_id", verdict(F.coalesce(F.col("text").cast("string"), F.lit("")), ngram_weights(docs, trusted), threshold).alias("verdict"))
+    return found.select("doc_id", "verdict.*")
+
+
+def accepted(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, unchanged."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return docs.filter(verdict(text, ngram_weights(docs, trusted), threshold)["kept"])

@@ -7,7 +7,7 @@ code runs per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -88,3 +88,27 @@ def run_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     for i in range(1, n):
         out = mixed(out * np.uint64(_BASE)) + hashes[i:len(out) + i]
     return mixed(out)
+
+
+class WordCache:
+    """Results of a slow function of single words, kept for the words that come first.
+
+    Words repeat so often that most are looked up. ``compute`` takes a list of strings and returns
+    their results. Each Python worker keeps its own cache, of at most ``entries`` words.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], list], entries: int = 400_000):
+        self.compute, self.entries, self.known = compute, entries, {}
+
+    def __call__(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[list, np.ndarray]:
+        """(results of the distinct words, which of them each word has)."""
+        distinct, first, which = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
+        keys = distinct.tolist()
+        results = [self.known.get(key) for key in keys]
+        missing = [i for i, result in enumerate(results) if result is None]
+        words = [data[start[j]:end[j]].tobytes().decode("utf-8", "replace") for j in first[missing]]
+        for i, result in zip(missing, self.compute(words) if words else [], strict=True):
+            results[i] = result
+            if len(self.known) < self.entries:
+                self.known[keys[i]] = result
+        return results, which
