@@ -9,7 +9,8 @@ once in 50,000 times; more similar pairs practically always share one.
 A bucket never emits all of its pairs. One hub, the member that shares most buckets, is compared
 with the rest (a star); pairs that are already connected are skipped. Buckets that still hold
 several components elect more hubs, until every pair of members was compared or is connected.
-Comparison is exact, on full sets.
+Comparison is exact, on full sets. Before it, one bit of each bin's value tells most pairs apart that
+are far from similar: similar ones differ by that many bits once in 30,000 times.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmesh.llm.storage import saved, small_side
@@ -57,8 +58,8 @@ def _borrowing(block: int) -> np.ndarray:
     return (mixed(tries * np.uint64(_BINS) + np.arange(_BINS, dtype=np.uint64) + np.uint64(1)) % np.uint64(_BINS)).astype(np.int64)
 
 
-def band_keys(shingles: np.ndarray, borrow: list[np.ndarray]) -> np.ndarray:
-    """The bucket keys of a non-empty ascending set. ``borrow`` keeps the orders used so far."""
+def band_keys(shingles: np.ndarray, borrow: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket keys of a non-empty ascending set, and one bit of each bin. ``borrow`` keeps the orders used so far."""
     bins = ((shingles >> np.uint64(32)) * np.uint64(_BINS) >> np.uint64(32)).astype(np.int64)
     first = np.flatnonzero(np.diff(bins, prepend=-1))
     least = np.zeros(_BINS, np.uint64)
@@ -77,21 +78,24 @@ def band_keys(shingles: np.ndarray, borrow: list[np.ndarray]) -> np.ndarray:
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     for column in least.reshape(BANDS, BAND_BINS).T:
         keys = mixed(keys * np.uint64(0x9E3779B97F4A7C13) + column)
-    return keys.view(np.int64)
+    bits = np.packbits(np.pad((least & np.uint64(1)).astype(np.uint8), (0, -_BINS % 64)))
+    return keys.view(np.int64), bits.view(np.int64)
 
 
 def _signatures(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         borrow: list[np.ndarray] = []
         for batch in batches:
-            sizes, digests, keys = [], [], []
+            sizes, digests, keys, bits = [], [], [], []
             for s in shingle_sets(batch["text"], shingle_words):
                 sizes.append(len(s))
                 digests.append(xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None)
-                keys.append(band_keys(s, borrow) if len(s) else None)
+                key, bit = band_keys(s, borrow) if len(s) else (None, None)
+                keys.append(key)
+                bits.append(bit)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "digest", "keys"])
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), *[pa.array(x, pa.list_(pa.int64())) for x in (keys, bits)]],
+                ["doc_id", "n_shingles", "digest", "keys", "bits"])
     return run
 
 
@@ -133,8 +137,15 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
 
 
+def _near(bits: Column, other: Column, percent: int) -> Column:
+    """Whether two nodes differ in few enough bits to be similar, four standard deviations allowed."""
+    share = (100 - percent) / 200
+    most = _BINS * share + 4 * (_BINS * share * (1 - share)) ** 0.5
+    return sum(F.bit_count(bits[i].bitwiseXOR(other[i])) for i in range(-(-_BINS // 64))) <= most
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """Links that connect all that is similar among the members (key, node, size, rank) of buckets."""
+    """Links that connect all that is similar among the members (key, node, size, rank, bits) of buckets."""
     links, hubs = None, 1
     labelled = members.withColumn("component", F.col("node"))
     while True:
@@ -145,17 +156,18 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | Non
             return links
         elected = saved(
             labelled.groupBy("key", F.pmod(F.xxhash64("node"), F.lit(hubs)).alias("part"))
-            .agg(F.max(F.struct("rank", "node", "size", "component")).alias("hub"))
-            .select("key", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size"), F.col("hub.component").alias("hub_component")), "hubs")
+            .agg(F.max(F.struct("rank", "node", "size", "component", "bits")).alias("hub"))
+            .select("key", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size"), F.col("hub.bits").alias("hub_bits"), F.col("hub.component").alias("hub_component")), "hubs")
         pairs = (labelled.join(elected, "key")
                  .filter((F.col("component") != F.col("hub_component"))
-                         & (100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size")))
+                         & (100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size"))
+                         & _near(F.col("bits"), F.col("hub_bits"), percent))
                  .select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct())
         found = saved(_confirmed(pairs, sets, percent), "links")
         links = found if links is None else links.union(found)
         rest = labelled.join(elected.select("key", F.col("hub").alias("node")), ["key", "node"], "left_anti").drop("component")
         labelled = (rest.join(connected_components(links), "node", "left")
-                    .select("key", "node", "size", "rank", F.coalesce("component", "node").alias("component")))
+                    .select("key", "node", "size", "rank", "bits", F.coalesce("component", "node").alias("component")))
         hubs *= HUB_GROWTH
 
 
@@ -172,7 +184,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = saved(docs.mapInArrow(_signatures(shingle_words), "doc_id long, n_shingles long, digest binary, keys array<long>"), "signatures")
+    signed = saved(docs.mapInArrow(_signatures(shingle_words), "doc_id long, n_shingles long, digest binary, keys array<long>, bits array<long>"), "signatures")
 
     # Equal sets are one node, named by its smallest document, however many copies there are.
     named = signed.filter("doc_id IS NOT NULL AND digest IS NOT NULL")
@@ -181,8 +193,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
                   .select(F.explode("keys").alias("key"), F.col("doc_id").alias("node"), F.col("n_shingles").alias("size")))
     shared = in_buckets.groupBy("key").agg(F.count("*").alias("crowd")).filter("crowd > 1")
     crowded = saved(in_buckets.join(shared, "key"), "shared_buckets")
-    ranks = saved(crowded.groupBy("node").agg(F.sum("crowd").alias("rank")), "ranks")
-    members = crowded.drop("crowd").join(ranks, "node").distinct()
+    ranks = crowded.groupBy("node").agg(F.sum("crowd").alias("rank"))
+    ranks = saved(ranks.join(named.join(nodes, "digest").filter("doc_id = node").select("node", "bits").dropDuplicates(["node"]), "node"), "ranks")
+    members = crowded.drop("crowd").join(ranks, "node").dropDuplicates(["key", "node"])
 
     candidates = docs.join(small_side(ranks.select(F.col("node").alias("doc_id"))), "doc_id", "left_semi")
     sets = saved(candidates.mapInArrow(_sets(shingle_words), "node long, shingles array<long>").dropDuplicates(["node"]), "shingle_sets")
@@ -190,7 +203,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
 
     if links is not None:
         nodes = nodes.join(connected_components(links), "node", "left").select("digest", F.coalesce("component", "node").alias("node"))
-    return (signed.drop("keys").join(nodes, "digest", "left")
+    return (signed.drop("keys", "bits").join(nodes, "digest", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("node", "doc_id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
