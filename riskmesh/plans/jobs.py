@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmesh.functions import geo, temporal
@@ -168,31 +168,18 @@ def mesh_coverage(spark: SparkSession, root: str) -> DataFrame:
     return _keep(spark, cov, "audit_mesh_coverage", audit=True)
 
 
-def approx_mesh_coverage(spark: SparkSession, root: str, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """HyperLogLog++ estimates of distinct cities, neighbourhoods, streets and cells.
+def approx_mesh_coverage(spark: SparkSession, root: str, log_entries: int = 16) -> DataFrame:
+    """Theta-sketch estimates of distinct cities, neighbourhoods, streets and cells in one pass.
 
-    One pass gives all four estimates; a measure whose estimate is small is
-    recounted exactly, which is cheap precisely because it is small.
+    Counts below 2**log_entries are exact; beyond that the standard error is about 0.4 %.
     """
-    lake = Lake.open(spark, root)
-    fn = lake.faces_named
-    specs = {
-        "cities": (fn, ["CIDADE"]),
-        "neighbourhoods": (fn, ["CIDADE", "BAIRRO"]),
-        "streets": (fn, ["CIDADE", "BAIRRO", "RUA_LABEL"]),
-        "cells": (fn.filter(F.col("H3_INDEX").isNotNull()), ["H3_INDEX"]),
-    }
-    est = fn.agg(
-        F.approx_count_distinct("CIDADE", rsd).alias("cities"),
-        F.approx_count_distinct(F.struct("CIDADE", "BAIRRO"), rsd).alias("neighbourhoods"),
-        F.approx_count_distinct(F.struct("CIDADE", "BAIRRO", "RUA_LABEL"), rsd).alias("streets"),
-        F.approx_count_distinct("H3_INDEX", rsd).alias("cells"),
-    ).first().asDict()
-    for name, (df, cols) in specs.items():
-        if est[name] < exact_below:
-            est[name] = df.select(*cols).distinct().count()
-    return spark.createDataFrame([(est["cities"], est["neighbourhoods"], est["streets"], est["cells"])],
-                                 "cities bigint, neighbourhoods bigint, streets bigint, cells bigint")
+    def distinct(*cols: str) -> Column:
+        named = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+        return F.round(F.theta_sketch_estimate(F.theta_sketch_agg(named, log_entries))).cast("bigint")
+    return Lake.open(spark, root).faces_named.agg(
+        distinct("CIDADE").alias("cities"), distinct("CIDADE", "BAIRRO").alias("neighbourhoods"),
+        distinct("CIDADE", "BAIRRO", "RUA_LABEL").alias("streets"),
+        F.coalesce(F.round(F.theta_sketch_estimate(F.theta_sketch_agg("H3_INDEX", log_entries))), F.lit(0)).cast("bigint").alias("cells"))
 
 
 def street_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -308,35 +295,35 @@ INCIDENT_COLUMNS = ["workbook", "sheet", "row_no", "ANO_ARQUIVO", "NUM_BO", "MUN
 
 
 def write_incidents(lake: Lake, store: str, years: list[int] | None = None) -> DataFrame:
-    """Write incidents to a year-partitioned store (only the years given, or all), plus audits.
+    """Write incidents, unmatched reports and the funnel audit to stores partitioned by workbook year.
 
-    Only the partitions being written are replaced; a chosen year without rows
-    is overwritten with an empty partition so stale rows never survive.
+    With ``years``, only those years are geocoded and only their partitions are replaced, in all three;
+    a chosen year without rows is overwritten with an empty partition so stale rows never survive.
     """
     spark = lake.spark
-    geocoded = lake.materialize(lake.geocoded)
+    year = workbooks.workbook_year(F.col("workbook"))
+    geocoded = lake.geocoded if years is None else lake.geocoded.filter(year.isin(years))
+    geocoded = lake.materialize(geocoded)
     inc = incidents.trusted_incidents(geocoded, lake.pepper)
-    fun = incidents.geocode_funnel(geocoded)
-    if years is not None:
-        inc = inc.filter(F.col("ANO_ARQUIVO").isin(years))
-        fun = fun.filter(F.col("ANO_ARQUIVO").isin(years))
-    inc = lake.materialize(inc)
-    lakeio.write_layer(inc, f"{store}/incidents", partition_by=["ANO_ARQUIVO"])
-    if years is not None:
-        present = {r[0] for r in inc.select("ANO_ARQUIVO").distinct().collect()}
-        empty = inc.limit(0).drop("ANO_ARQUIVO")
-        for y in sorted(set(years) - present):
-            empty.write.mode("overwrite").parquet(f"{store}/incidents/ANO_ARQUIVO={y}")
-    lakeio.write_layer(incidents.unmatched_reports(geocoded), f"{store}/quarantine/{_tag(years)}")
-    lakeio.write_records_json(fun.join(incidents.period_counts(inc).groupBy("ANO_ARQUIVO").agg(
-        F.map_from_entries(F.collect_list(F.struct("SAZON_PERIODO", "rows"))).alias("periods")),
-        "ANO_ARQUIVO", "left"), f"{store}/audit/funnel_{_tag(years)}")
-    lakeio.write_records_json(incidents.funnel_totals(fun, inc), f"{store}/audit/totals_{_tag(years)}")
-    return spark.read.parquet(f"{store}/incidents")
-
-
-def _tag(years):
-    return "all" if years is None else "_".join(str(y) for y in sorted(years))
+    unmatched = incidents.unmatched_reports(geocoded).withColumn("ANO_ARQUIVO", year)
+    layers = {"incidents": lake.materialize(inc), "quarantine": unmatched}
+    for name, layer in layers.items():
+        lakeio.write_layer(layer, f"{store}/{name}", partition_by=["ANO_ARQUIVO"])
+        present = {r[0] for r in layer.select("ANO_ARQUIVO").distinct().collect()} if years else set()
+        for y in sorted(set(years or []) - present):
+            layer.limit(0).drop("ANO_ARQUIVO").write.mode("overwrite").parquet(f"{store}/{name}/ANO_ARQUIVO={y}")
+    inc = layers["incidents"]
+    periods = incidents.period_counts(inc).groupBy("ANO_ARQUIVO").agg(
+        F.map_from_entries(F.collect_list(F.struct("SAZON_PERIODO", "rows"))).alias("periods"))
+    funnel = incidents.geocode_funnel(geocoded)
+    if years:
+        chosen = spark.createDataFrame([(y,) for y in years], "ANO_ARQUIVO int")
+        counts = [F.coalesce(c, F.lit(0)).alias(c) for c in funnel.columns if c != "ANO_ARQUIVO"]
+        funnel = chosen.join(funnel, "ANO_ARQUIVO", "left").select("ANO_ARQUIVO", *counts)
+    lakeio.write_records_json(funnel.join(periods, "ANO_ARQUIVO", "left"), f"{store}/audit_funnel", partition_by=["ANO_ARQUIVO"])
+    stored = spark.read.parquet(f"{store}/incidents")
+    lakeio.write_records_json(incidents.funnel_totals(spark.read.json(f"{store}/audit_funnel"), stored), f"{store}/audit_totals")
+    return stored
 
 
 def build_incidents(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -357,7 +344,10 @@ def rerun_incident_year(spark: SparkSession, root: str, years: list[int] | None
         latest = lake.report_cells.select(F.max(workbooks.workbook_year(F.col("workbook")))).first()[0]
         years = [latest]
     out = write_incidents(lake, store, years)
-    return out.groupBy("ANO_ARQUIVO").agg(F.count(F.lit(1)).alias("rows"))
+    counted = out.groupBy("ANO_ARQUIVO").agg(F.count(F.lit(1)).alias("rows"))
+    # A year whose partition is empty has no rows to count.
+    audited = spark.read.json(f"{store}/audit_funnel").select(F.col("ANO_ARQUIVO").cast("int").alias("ANO_ARQUIVO")).distinct()
+    return audited.join(counted, "ANO_ARQUIVO", "left").select("ANO_ARQUIVO", F.coalesce("rows", F.lit(0)).alias("rows"))
 
 
 def approx_distinct_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -447,15 +437,12 @@ class Trained:
         self.test = self.split.filter(F.col("split") == "TEST")
 
 
-_TRAINED: dict[tuple[str, str], Trained] = {}
-
-
 def trained(spark: SparkSession, root: str) -> Trained:
-    """The model for ``root``, fitted once per session and reused by every scoring job."""
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _TRAINED:
-        _TRAINED[key] = Trained(Lake.open(spark, root), work_folder(spark, "model"))
-    return _TRAINED[key]
+    """The model for the lake over ``root``, fitted once and reused by every scoring job."""
+    lake = Lake.open(spark, root)
+    if "model" not in lake.derived:
+        lake.derived["model"] = Trained(lake, work_folder(spark, "model"))
+    return lake.derived["model"]
 
 
 def temporal_split(spark: SparkSession, root: str) -> DataFrame:
@@ -593,14 +580,11 @@ def scored_dossier(spark: SparkSession, root: str) -> DataFrame:
     return lake.materialize(model.calibrate(scored, keep_unrounded=True))
 
 
-_DOSSIER: dict[tuple[str, str], DataFrame] = {}
-
-
 def _dossier(spark: SparkSession, root: str) -> DataFrame:
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _DOSSIER:
-        _DOSSIER[key] = scored_dossier(spark, root)
-    return _DOSSIER[key]
+    lake = Lake.open(spark, root)
+    if "dossier" not in lake.derived:
+        lake.derived["dossier"] = scored_dossier(spark, root)
+    return lake.derived["dossier"]
 
 
 def calibrate_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -624,7 +608,8 @@ DOSSIER_COLUMNS = ["H3_INDEX", "CIDADE", "BAIRRO", "DATAOCORRENCIA", "SAZON_PERI
 
 
 def _dossier_table(d: DataFrame) -> DataFrame:
-    rest = [c for c in d.columns if c not in DOSSIER_COLUMNS and c not in ("raw_prediction", "_risk_unrounded")]
+    """What is published: nothing in it leads back to the report that a row is from."""
+    rest = [c for c in d.columns if c not in DOSSIER_COLUMNS and c not in ("raw_prediction", "_risk_unrounded", "row_key")]
     return d.select(*DOSSIER_COLUMNS, *rest)
 
 

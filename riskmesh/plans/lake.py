@@ -18,7 +18,7 @@ BROADCAST_MAX_ROWS = 500_000
 
 from riskmesh.operators import features, incidents, mesh, registry
 from riskmesh.session import ensure_checkpoint_dir, get_secret
-from riskmesh.sources import workbooks
+from riskmesh.sources import lakeio, workbooks
 
 
 class Lake:
@@ -30,15 +30,17 @@ class Lake:
     def open(cls, spark: SparkSession, root: str) -> "Lake":
         """The session's lake over ``root``: layers materialised once are reused by later jobs.
 
-        Keyed by session, folder and the configured secrets, so a new key or a new
-        session builds fresh layers.
+        Keyed by session, configured secrets, folder and its files' sizes and times, so
+        a new key, a new session or changed input builds fresh layers.
         """
         import os
         secrets = tuple(spark.conf.get(f"spark.riskmesh.secret.{n}", None) or os.environ.get(f"RISKMESH_{n.upper()}")
                         for n in ("pepper", "salt"))
         key = (spark.sparkContext.applicationId, root.rstrip("/"), secrets)
-        if key not in cls._open:
+        version = lakeio.input_version(spark, root)
+        if key not in cls._open or cls._open[key].version != version:
             cls._open[key] = cls(spark, root)
+            cls._open[key].version = version
         return cls._open[key]
 
     def __init__(self, spark: SparkSession, root: str, pepper: str | None = None, salt: str | None = None):
@@ -46,6 +48,8 @@ class Lake:
         self.root = root.rstrip("/")
         self._pepper = pepper
         self._salt = salt
+        self.version = ""
+        self.derived: dict[str, object] = {}
         ensure_checkpoint_dir(spark)
 
     def table(self, name: str) -> DataFrame:

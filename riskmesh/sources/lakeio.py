@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
+from urllib.parse import unquote, urlparse
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +34,17 @@ def list_data_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(out)
 
 
+def input_version(spark: SparkSession, folder: str) -> str:
+    """A digest of the paths, sizes and times of all data files under a folder."""
+    fs, p = _fs(spark, folder)
+    it, files = fs.listFiles(p, True), []
+    while it.hasNext():
+        st = it.next()
+        if not st.getPath().getName().startswith(("_", ".")):
+            files.append(f"{st.getPath()} {st.getLen()} {st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()
+
+
 def write_layer(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
     """zstd Parquet; with partitions, an overwrite replaces only the partitions present in ``df``."""
     w = df.write.mode(mode).option("compression", "zstd")
@@ -46,31 +61,58 @@ def write_json(spark: SparkSession, record: dict, path: str) -> str:
     return path
 
 
-def write_records_json(df: DataFrame, path: str) -> str:
-    df.coalesce(1).write.mode("overwrite").json(path)
+def write_records_json(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """A small table of audit records; with partitions, only those present in ``df`` are replaced."""
+    w = df.coalesce(1).write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+    w.json(path)
     return path
 
 
+def damaged_files(df: DataFrame, rows: DataFrame) -> list[str]:
+    """Files of which fewer rows can be read than their footers promise.
+
+    ``rows`` is the same scan with unreadable pages ignored. Without columns a scan only reads footers.
+    """
+    promised = df.groupBy("_metadata.file_path").agg(F.count("*").alias("promised"))
+    whole = F.xxhash64(*[F.col(c) for c in df.columns])
+    read = rows.select(F.col("_metadata.file_path").alias("file_path"), whole.alias("row")).groupBy("file_path").agg(
+        F.count("*").alias("read"), F.bit_xor("row").alias("digest"))
+    # Asking for the digest makes Spark read the pages; it would count from the footers alone.
+    short = promised.join(read, "file_path", "left").filter("promised > 0 AND (promised > coalesce(read, 0) OR digest IS NULL)")
+    return [r.file_path for r in short.select("file_path").collect()]
+
+
 def read_drifting_layer(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[DataFrame, list[str]]:
     """Union every readable Parquet file under ``folder``, aligned by column name.
 
     Files are grouped by their own schema; each group is read in one scan and
-    cast to ``schema`` (columns a file lacks are null). Files whose footer
-    cannot be read are skipped and returned in the second element.
+    cast to ``schema`` (columns a file lacks are null). Files with an unreadable
+    footer or damaged pages are left out whole and returned in the second
+    element; any other error, such as a store that doesn't answer, is raised.
     """
     groups: dict[str, list[str]] = {}
     skipped = []
     for f in list_data_files(spark, folder):
         try:
             sch = spark.read.parquet(f).schema
-        except Exception:
+        except (PySparkException, Py4JJavaError) as e:
+            if "FOOTER" not in str(e) and "not a Parquet file" not in str(e):
+                raise
             skipped.append(f)
             continue
         groups.setdefault(sch.json(), []).append(f)
     parts = []
     for sch_json, files in groups.items():
-        df = spark.read.option("ignoreCorruptFiles", "true").schema(T.StructType.fromJson(json.loads(sch_json))) \
-            .parquet(*files)
+        reader = spark.read.schema(T.StructType.fromJson(json.loads(sch_json)))
+        damaged = {unquote(urlparse(f).path) for f in damaged_files(
+            reader.parquet(*files), spark.read.schema(reader.parquet(*files).schema).option("ignoreCorruptFiles", "true").parquet(*files))}
+        skipped += [f for f in files if unquote(urlparse(f).path) in damaged]
+        files = [f for f in files if unquote(urlparse(f).path) not in damaged]
+        if not files:
+            continue
+        df = reader.parquet(*files)
         cols = []
         for field in schema.fields:
             if field.name in df.columns:
