@@ -19,8 +19,9 @@ from riskmesh.llm.storage import saved, small_side
 BUCKETS = 1 << 14
 ENDING_CHARS = 2
 REPEAT_WINDOW = 8
+PRIOR = 1000
 # Mean log-likelihood ratio of an n-gram below which a document reads unlike the trusted ones.
-THRESHOLD = -0.3
+THRESHOLD = -0.8
 SPACE = r"[ \t-\r]"
 
 
@@ -74,7 +75,9 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame) -> Column:
     counts = counts.union(docs.sparkSession.range(BUCKETS).select("id", F.lit(0).alias("raw"), F.lit(0).alias("target")))
     counts = saved(counts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")), "ngram_counts")
     raw, target = counts.agg(F.sum("raw"), F.sum("target")).first()
-    ratio = F.log((F.col("target") + 1) / F.lit(target + BUCKETS)) - F.log((F.col("raw") + 1) / F.lit(raw + BUCKETS))
+    # Trusted counts start from PRIOR n-grams spread as in the corpus, so few of them don't look like a difference.
+    share = (F.col("raw") + 1) / F.lit(raw + BUCKETS)
+    ratio = F.log((F.col("target") + PRIOR * share) / F.lit(target + PRIOR) / share)
     weights = [row[0] for row in counts.orderBy("bucket").select(ratio if target else F.lit(0.0)).collect()]
     return F.split(F.lit(",".join(f"{w:.4f}" for w in weights)), ",").cast("array<double>")
 
