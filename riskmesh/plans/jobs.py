@@ -37,7 +37,7 @@ FORECAST_YEAR = 2026
 # --- workbooks and parsing ---------------------------------------------------------
 
 def locate_sheet_headers(spark: SparkSession, root: str) -> DataFrame:
-    return Lake.open(spark, root).sheet_headers
+    return Lake.open(spark, root).sheet_headers.drop("header_cells")
 
 
 def resolve_report_columns(spark: SparkSession, root: str) -> DataFrame:

@@ -89,11 +89,12 @@ class Lake:
 
     @cached_property
     def sheet_mappings(self) -> DataFrame:
-        return workbooks.sheet_mappings(self.report_cells, self.sheet_headers)
+        """One small row per sheet, read by every report job: computed once."""
+        return self.materialize(workbooks.sheet_mappings(self.sheet_headers))
 
     @cached_property
     def report_rows(self) -> DataFrame:
-        return workbooks.report_rows(self.report_cells, self.sheet_mappings)
+        return workbooks.report_rows(self.report_cells, self.small_side(self.sheet_mappings))
 
     # --- mesh ----------------------------------------------------------------
     @cached_property

@@ -94,7 +94,7 @@ def skipped_sheet(sheet: Column) -> Column:
 
 
 def sheet_headers(report_cells: DataFrame, require_complete: bool = False) -> DataFrame:
-    """One row per (workbook, sheet): status, header_row and data_rows.
+    """One row per (workbook, sheet): status, header_row, data_rows and header_cells.
 
     The header is row 0 when any of its cells maps to a canonical field; else the
     first of rows 1..20 whose cells map the latitude field; else none. With
@@ -108,6 +108,7 @@ def sheet_headers(report_cells: DataFrame, require_complete: bool = False) -> Da
             F.col("row_no").alias("row_no"),
             F.when(F.col("row_no") == 0, maps_any(F.col("cells"))).otherwise(F.lit(False)).alias("any_field"),
             F.when(F.col("row_no") >= 1, maps_latitude(F.col("cells"))).otherwise(F.lit(False)).alias("lat_field"),
+            F.col("cells").alias("cells"),
         )).alias("flag"),
     )
     per_sheet = flags.groupBy("workbook", "sheet").agg(
@@ -131,34 +132,29 @@ def sheet_headers(report_cells: DataFrame, require_complete: bool = False) -> Da
         F.when(status == STATUS_HEADER, header_row).cast("int").alias("header_row"),
     )
     before = F.size(F.filter("flags", lambda f: f.row_no <= F.col("header_row")))
+    # Of header rows that share a number, the first by its cells counts.
+    headers = F.filter("flags", lambda f: (f.row_no == F.col("header_row")) & (f.any_field | f.lat_field))
     return out.select(
         "workbook", "sheet", "status", "header_row",
         F.when(F.col("status") == STATUS_HEADER, F.col("n_rows") - before)
         .otherwise(F.lit(0)).cast("bigint").alias("data_rows"),
+        F.array_min(F.transform(headers, lambda f: f.cells)).alias("header_cells"),
     )
 
 
 def locate_sheet_headers(report_cells: DataFrame) -> DataFrame:
-    return sheet_headers(report_cells)
-
-
-def sheet_mappings(report_cells: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Per usable sheet: header_row and the field assigned to each header position."""
-    if headers is None:
-        headers = sheet_headers(report_cells)
-    usable = headers.filter(F.col("status") == STATUS_HEADER).select("workbook", "sheet", "header_row")
-    header_cells = report_cells.join(
-        usable, ["workbook", "sheet"], "inner"
-    ).filter(F.col("row_no") == F.col("header_row"))
-    return header_cells.select(
-        "workbook", "sheet", "header_row", F.col("cells").alias("header_cells"),
-        assign_fields(F.col("cells")).alias("fields"),
-    )
+    return sheet_headers(report_cells).drop("header_cells")
+
+
+def sheet_mappings(headers: DataFrame) -> DataFrame:
+    """Per usable sheet of ``sheet_headers``: header_row and the field assigned to each header position."""
+    return headers.filter(F.col("status") == STATUS_HEADER).select(
+        "workbook", "sheet", "header_row", "header_cells", assign_fields(F.col("header_cells")).alias("fields"))
 
 
 def resolve_report_columns(report_cells: DataFrame) -> DataFrame:
     """One row per mapped header position: position, header text and canonical field."""
-    m = sheet_mappings(report_cells)
+    m = sheet_mappings(sheet_headers(report_cells))
     return m.select(
         "workbook", "sheet",
         F.posexplode(F.arrays_zip(F.col("header_cells").alias("text"), F.col("fields").alias("field"))),
@@ -174,7 +170,7 @@ def report_rows(report_cells: DataFrame, mappings: DataFrame | None = None) -> D
     Values are copied untouched; unmapped fields and cells beyond a row's end are null.
     """
     if mappings is None:
-        mappings = sheet_mappings(report_cells)
+        mappings = sheet_mappings(sheet_headers(report_cells))
     positions = mappings.select(
         "workbook", "sheet", "header_row",
         *[(F.array_position("fields", name) - 1).alias(f"_pos_{name}") for name in CANONICAL_FIELDS],

@@ -54,7 +54,7 @@ class IncidentIngest:
         staged = spark.read.parquet(self.stage).filter(F.col("batch_id") <= batch_id).drop("batch_id")
         cells = staged.join(touched, ["workbook", "sheet"], "left_semi")
         headers = workbooks.sheet_headers(cells, require_complete=True)
-        rows = workbooks.report_rows(cells, workbooks.sheet_mappings(cells, headers))
+        rows = workbooks.report_rows(cells, workbooks.sheet_mappings(headers))
         done = self._written_keys(batch_id)
         if done is not None:
             rows = rows.join(done, KEY, "left_anti")

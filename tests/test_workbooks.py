@@ -1,3 +1,4 @@
+from riskmesh.plans.lake import Lake
 from riskmesh.sources import workbooks
 
 SCHEMA = "workbook string, sheet string, row_no int, cells array<string>"
@@ -58,3 +59,20 @@ def test_short_rows_give_nulls(spark):
     rows = [(wb, "S", 0, ["NUM_BO", "LATITUDE", "LONGITUDE"]), (wb, "S", 1, ["1"])]
     r = workbooks.report_rows(_cells(spark, rows)).first()
     assert (r.NUM_BO, r.LATITUDE, r.LONGITUDE) == ("1", None, None)
+
+
+def test_report_rows_shuffle_no_report_row(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = Lake(spark, sf001).report_rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan
+
+
+def test_repeated_header_row_repeats_no_data(spark):
+    wb = "ocorrencias_2022.xlsx"
+    header = (wb, "S", 0, ["NUM_BO", "LATITUDE"])
+    rows = workbooks.report_rows(_cells(spark, [header, header, (wb, "S", 1, ["1", "-23.5"])])).collect()
+    assert [(r.NUM_BO, r.LATITUDE) for r in rows] == [("1", "-23.5")]
