@@ -1,8 +1,9 @@
-"""Passages that occur more than once in a corpus, by content-defined chunks.
+"""Passages that occur more than once in a corpus, with their true edges.
 
-A gear hash of the last 32 bytes decides where a chunk ends, so equal passages are cut alike wherever
-they stand: text put in before them moves the cuts along. Chunks with equal digests repeat, and adjoining
-repeats make up a passage.
+Seeds are runs of bytes whose hash is the least among their neighbours, so equal passages have equal
+seeds wherever they stand. A passage of the least length holds at least one, and its seeds touch. Seeds
+that occur again make up a passage; beyond its outer ones, the text next to them is compared with that
+at their other places, sorted, so that each meets the one it has most in common with.
 """
 
 from __future__ import annotations
@@ -14,64 +15,172 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmesh.llm.storage import saved
-from riskmesh.llm.words import span_hashes, text_slices
+from riskmesh.llm.storage import saved, small_side
+from riskmesh.llm.words import mixed, span_hashes, text_slices
 
-# A cut needs a hash below this share of all, and no other such place in the last LEAST_CHUNK bytes;
-# that makes chunks of 50 bytes on average.
-CUT_SHARE, LEAST_CHUNK, LARGEST_CHUNK = 1 / 24, 16, 256
-# Passages of 50 words are about 300 bytes; their first and last chunk reach over the edge.
 LEAST_PASSAGE = 100
-_GEAR = np.random.default_rng(11).integers(0, 2**32, 256, np.uint64).astype(np.uint32)
+_SEED = "start:int,digest:bigint,again:boolean,first_doc_id:bigint,copies:bigint"
+_MARK = "start:int,end:int,again:boolean,first_doc_id:bigint,copies:bigint"
+_SIDE = "seed:bigint,key:bigint,context:binary,again:boolean,edge:int"
+
+
+def _sliding(best: np.ufunc, x: np.ndarray, n: int) -> np.ndarray:
+    """``best`` of each ``n`` consecutive values."""
+    width = 1
+    while width < n:
+        step = min(width, n - width)
+        x, width = best(x[:-step], x[step:]), width + step
+    return x
+
+
+def seeds(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(start, hash) of each run of ``size`` bytes whose hash is the least of ``size`` consecutive ones."""
+    start = np.arange(max(0, len(data) - size + 1))
+    hashes = span_hashes(data, start, start + size)
+    whole = np.searchsorted(offsets, start, "right") == np.searchsorted(offsets, start + size, "left")
+    none = np.uint64(2**64 - 1)
+    hashes[~whole] = none
+    around = np.full(size - 1, none)
+    least = _sliding(np.minimum, np.concatenate([around, hashes, around]), size)
+    chosen = np.flatnonzero(whole & (_sliding(np.maximum, least, size) == hashes)) if len(start) else start
+    return chosen, hashes[chosen]
+
+
+def _seeds(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts, digests = [], []
+            for _, data, offsets in text_slices(batch["text"]):
+                start, digest = seeds(data, offsets, size)
+                at = np.searchsorted(start, offsets)
+                starts += [(start[a:b] - o).astype(np.int32) for a, b, o in zip(at[:-1], at[1:], offsets[:-1], strict=True)]
+                digests += [digest[a:b].view(np.int64) for a, b in zip(at[:-1], at[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_id"], pa.array(starts, pa.list_(pa.int32())), pa.array(digests, pa.list_(pa.int64()))],
+                                             ["doc_id", "text_id", "starts", "digests"])
+    return run
+
+
+def _marked(size: int):
+    """Turns the places of seeds into code points, and adds the text on both sides of each.
+
+    edge is twice the number of the seed, plus 1 for the side after it, and -1 where another seed touches it.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bounds = np.concatenate([[0], np.cumsum(batch["seeds"].value_lengths().to_numpy(zero_copy_only=False))])
+            flat = batch["seeds"].flatten()
+            for row, data, offsets in text_slices(batch["text"]):
+                rows = len(offsets) - 1
+                own = bounds[row:row + rows + 1]
+                part = flat.slice(own[0], own[-1] - own[0])
+                text = np.repeat(np.arange(rows), np.diff(own))
+                start = part.field(0).to_numpy() + offsets[text]
+                end, digest = start + size, part.field(1).to_numpy().view(np.uint64)
+                chars = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])
+                apart = np.concatenate([[True], (text[1:] != text[:-1]) | (start[1:] > end[:-1]), [True]])
+                number = 2 * (np.arange(len(text)) - (own[:-1] - own[0])[text])
+                raw, sides = data.tobytes(), []
+                for after in (0, 1):
+                    a, b = (end, np.minimum(end + size, offsets[text + 1])) if after else (np.maximum(start - size, offsets[text]), start)
+                    seed = mixed(digest + np.uint64(after))
+                    context = [raw[i:j][::1 if after else -1] for i, j in zip(a.tolist(), b.tolist(), strict=True)]
+                    edge = np.where(apart[after:len(text) + after], number + after, -1)
+                    sides.append([pa.array(seed.view(np.int64)), pa.array(mixed(seed ^ span_hashes(data, a, b)).view(np.int64)), pa.array(context, pa.binary()), part.field(2), pa.array(edge, pa.int32())])
+                sides = pa.StructArray.from_arrays([pa.concat_arrays(c) for c in zip(*sides, strict=True)], ["seed", "key", "context", "again", "edge"])
+                sides = sides.take(pa.array(np.arange(2 * len(text)).reshape(2, -1).T.ravel()))
+                places = [pa.array((chars[at] - chars[offsets[text]]).astype(np.int32)) for at in (start, end)]
+                marks = pa.StructArray.from_arrays([*places, *[part.field(i) for i in (2, 3, 4)]], ["start", "end", "again", "first_doc_id", "copies"])
+                lists = [pa.ListArray.from_arrays(pa.array((n * (own - own[0])).astype(np.int32)), x) for n, x in ((1, marks), (2, sides))]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, rows), batch["text_id"].slice(row, rows), *lists], ["doc_id", "text_id", "marks", "sides"])
+    return run
+
 
+def _shared(a: bytes, b: bytes) -> int:
+    """How many bytes ``a`` and ``b`` have in common at their beginning."""
+    n = min(len(a), len(b))
+    return n - ((int.from_bytes(a[:n]) ^ int.from_bytes(b[:n])).bit_length() + 7) // 8
 
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """At each byte, what h = 2 h + gear[byte] yields in 32 bits; older bytes have left it."""
-    h = _GEAR[data]
-    for bits in (1, 2, 4, 8, 16):
-        h[bits:] += h[:-bits] << np.uint32(bits)
-    return h
 
+def _chars(context: bytes, n: int, side: int) -> int:
+    """Code points in the first ``n`` bytes; after a seed, one that isn't whole doesn't count."""
+    return sum(c & 0xC0 != 0x80 for c in context[:n]) - (side and n < len(context) and context[n] & 0xC0 == 0x80)
 
-def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where chunks end, the ends of texts included; never inside a character."""
-    cut = np.flatnonzero(gear_hashes(data) < np.uint32(CUT_SHARE * 2**32)) + 1
-    # Near its beginning a text's hashes still hold bytes of the text before.
-    cut = cut[cut - offsets[np.searchsorted(offsets, cut) - 1] >= 32]
-    cut = cut[np.diff(cut, prepend=-LEAST_CHUNK) >= LEAST_CHUNK]
-    ends = np.unique(np.concatenate([cut, offsets]))
-    gaps = np.diff(ends)
-    long = np.flatnonzero(gaps > LARGEST_CHUNK)
-    if len(long):
-        ends = np.union1d(ends, np.concatenate([np.arange(ends[i] + LARGEST_CHUNK, ends[i + 1], LARGEST_CHUNK) for i in long]))
-    inside = (ends < len(data)) & (data[np.minimum(ends, len(data) - 1)] & 0xC0 == 0x80) if len(data) else np.zeros(len(ends), bool)
-    return ends[~inside]
 
+def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each context has in common with any other of its seed, and with that of the first copy.
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Contexts come sorted, so the most similar one is next to each; the first copy's comes once more before all others.
+    """
+    def row(seed: int, key: int, context: bytes, side: int, most: int, first: int) -> tuple[int, int, int]:
+        return key, _chars(context, max(most, first), side), _chars(context, first, side)
+
+    last, head, done = None, (None, b""), []
     for batch in batches:
-        digests, ends = [], []
-        for _, data, offsets in text_slices(batch["text"]):
-            end = chunk_ends(data, offsets)
-            digest = span_hashes(data, end[:-1], end[1:]).view(np.int64)
-            chars = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])
-            at = np.searchsorted(end, offsets)
-            digests += [digest[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
-            ends += [(chars[end[a + 1:b + 1]] - chars[o]).astype(np.int32) for a, b, o in zip(at[:-1], at[1:], offsets[:-1], strict=True)]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_id"], pa.array(digests, pa.list_(pa.int64())), pa.array(ends, pa.list_(pa.int32()))],
-                                         ["doc_id", "text_id", "digests", "ends"])
+        for seed, key, context, side, copies, rank in zip(*[batch[c].to_pylist() for c in ("seed", "key", "context", "side", "copies", "rank")], strict=True):
+            if rank == 0:
+                head = seed, context
+                continue
+            shared = _shared(context, last[2]) if last and last[0] == seed else 0
+            if last:
+                done.append(row(*last[:4], max(last[4], shared), last[5]))
+            # The first copy has no earlier one; all that it shares is its own.
+            first = _shared(context, head[1]) if head[0] == seed and (copies > 1 or context != head[1]) else 0
+            last = seed, key, context, side, len(context) if copies > 1 else shared, first
+        if done:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*done, strict=True)], ["key", "common", "common_first"])
+            done = []
+    if last:
+        yield pa.RecordBatch.from_arrays([pa.array([c], pa.int64()) for c in row(*last)], ["key", "common", "common_first"])
+
+
+def _pieces(runs: list[tuple]) -> list[list]:
+    """[start, end, first_doc_id, copies, again] of the parts of a passage that are first copies or not.
+
+    ``runs`` are seeds that touch, and how far they reach: (seeds, start, end, and both as the first copy has them).
+    Text that a first copy's seed covers stays with it, as does text which the first copy of a later seed lacks.
+    """
+    parts = []
+    for marks, low, high, first_low, first_high in runs:
+        start, end, again, first, copies = marks
+        new = np.flatnonzero(np.diff(again, prepend=~again[:1]))
+        own = [list(x) for x in zip(start[new].tolist(), end[np.append(new[1:], len(end)) - 1].tolist(), np.minimum.reduceat(first, new).tolist(),
+                                    np.maximum.reduceat(copies, new).tolist(), again[new].tolist(), strict=True)]
+        own[0][0], own[-1][1] = first_low if own[0][4] else low, first_high if own[-1][4] else high
+        before = [[low, own[0][0], *own[0][2:4], False]] if low < own[0][0] else []
+        parts += before + own + ([[own[-1][1], high, *own[-1][2:4], False]] if own[-1][1] < high else [])
+    for i, part in enumerate(parts):
+        if part[4]:
+            part[0] = max([part[0]] + [p[1] for p in parts[max(0, i - 1):i] if not p[4]])
+            part[1] = min([part[1]] + [p[0] for p in parts[i + 1:i + 2] if not p[4]])
+    out = []
+    for part in parts:
+        if part[0] < part[1]:
+            if out and out[-1][4] == part[4]:
+                out[-1][1:4] = max(out[-1][1], part[1]), min(out[-1][2], part[2]), max(out[-1][3], part[3])
+            else:
+                out.append(part)
+    return out
 
 
 def _passages(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, chunks in zip(batch["doc_id"].to_pylist(), batch["chunks"], strict=True):
-                start, end, again, first, copies = [chunks.values.field(i).to_numpy(zero_copy_only=False) for i in range(5)]
-                new = np.flatnonzero(np.concatenate([[True], (start[1:] != end[:-1]) | (again[1:] != again[:-1])]))
-                for a, b in zip(new, np.append(new[1:], len(start)), strict=True):
-                    if end[b - 1] - start[a] >= least:
-                        rows.append((doc_id, int(start[a]), int(end[b - 1]), int(first[a:b].min()), int(copies[a:b].max()), not again[a]))
+            for doc_id, edges, seeds_found in zip(batch["doc_id"].to_pylist(), batch["edges"].to_pylist(), batch["marks"], strict=True):
+                marks = [seeds_found.values.field(i).to_numpy(zero_copy_only=False) for i in range(5)]
+                reach = {e["edge"]: (e["common"], e["common_first"]) for e in edges}
+                passages, bounds = [], sorted(reach)
+                for a, b in zip(bounds[::2], bounds[1::2], strict=True):
+                    own, (before, first_before), (after, first_after) = [m[a // 2:b // 2 + 1] for m in marks], reach[a], reach[b]
+                    start, end = int(own[0][0]), int(own[1][-1])
+                    found = own, start - before, end + after, start - first_before, end + first_after
+                    if passages and found[1] <= passages[-1][-1][2]:
+                        passages[-1].append(found)
+                    else:
+                        passages.append([found])
+                for runs in passages:
+                    if runs[-1][2] - runs[0][1] >= least:
+                        rows += [(doc_id, *part[:4], not part[4]) for part in _pieces(runs)]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.bool_() if i == 5 else pa.int64()) for i, c in enumerate(zip(*rows, strict=True))],
                                                  ["doc_id", "start", "end", "first_doc_id", "n_copies", "kept"])
@@ -83,17 +192,28 @@ def repeated_passages(docs: DataFrame, least_chars: int = LEAST_PASSAGE) -> Data
 
     Returns doc_id, start and end (code points), first_doc_id (the smallest document that has a part of
     it), n_copies (of its most frequent part) and kept: whether these are the first copies, which stay
-    when all others are cut out. Passages shorter than ``least_chars``, edges apart, have no row, nor do
-    null or empty texts and rows without doc_id. A repeated row repeats its whole text. Other columns are
-    ignored.
+    when all others are cut out. A passage that is partly a first copy has a row for each part. Passages
+    shorter than ``least_chars`` have no row, nor do null or empty texts and rows without doc_id. A
+    repeated row repeats its whole text. Other columns are ignored.
     """
+    # Among as many places as a seed has bytes one is chosen, so 2 * size - 1 bytes always hold one.
+    size = (least_chars + 1) // 2
     texts = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn("text_id", F.xxhash64("text"))
-    chunked = saved(texts.mapInArrow(_chunks, "doc_id long, text_id long, digests array<long>, ends array<int>"), "chunks")
-    at = F.posexplode("digests").alias("i", "digest")
-    several = saved(chunked.select("doc_id", at).groupBy("digest").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "i")).alias("first")).filter("copies > 1"), "repeated_chunks")
-    chunks = chunked.select("doc_id", "text_id", F.explode(F.transform("digests", lambda d, i: F.struct(
-        d.alias("digest"), i.alias("i"), F.when(i == 0, 0).otherwise(F.get("ends", i - 1)).alias("start"), F.get("ends", i).alias("end")))).alias("c")).select("doc_id", "text_id", "c.*")
-    again = F.struct("doc_id", "i") != F.col("first")
-    found = chunks.join(several, "digest").groupBy("doc_id", "text_id").agg(F.sort_array(F.collect_set(F.struct(
-        "start", "end", again.alias("again"), F.col("first.doc_id").alias("first_doc_id"), "copies"))).alias("chunks"))
-    return found.select("doc_id", "chunks").mapInArrow(_passages(least_chars), "doc_id long, start long, end long, first_doc_id long, n_copies long, kept boolean")
+    seeded = saved(texts.mapInArrow(_seeds(size), "doc_id long, text_id long, starts array<int>, digests array<long>"), "seeds")
+    places = seeded.select("doc_id", "text_id", F.explode(F.arrays_zip("starts", "digests")).alias("s")).select("doc_id", "text_id", F.col("s.starts").alias("start"), F.col("s.digests").alias("digest"))
+    several = saved(places.groupBy("digest").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first")).filter("copies > 1"), "repeated_seeds")
+    again = F.struct("doc_id", "start") != F.col("first")
+    found = places.join(several, "digest").groupBy("doc_id", "text_id").agg(F.sort_array(F.collect_set(F.struct(
+        "start", "digest", again.alias("again"), F.col("first.doc_id").alias("first_doc_id"), "copies"))).alias("seeds"))
+    marked = saved(texts.join(found, ["doc_id", "text_id"]).mapInArrow(_marked(size), f"doc_id long, text_id long, marks array<struct<{_MARK}>>, sides array<struct<{_SIDE}>>"), "marked_seeds")
+
+    sides = marked.select("doc_id", "text_id", F.posexplode("sides").alias("i", "s")).select("doc_id", "text_id", (F.col("i") % 2).alias("side"), "s.*")
+    edges = sides.filter("edge >= 0")
+    open_seeds = small_side(saved(edges.select("seed").distinct(), "open_seeds"))
+    contexts = (sides.join(open_seeds, "seed", "left_semi").groupBy("seed", "key", "context", "side").agg(F.count("*").alias("copies"), F.min("again").alias("later"))
+                .withColumn("rank", F.explode(F.when(F.col("later"), F.array(F.lit(1))).otherwise(F.array(F.lit(0), F.lit(1))))))
+    # Contexts that begin differently have nothing in common, so a frequent seed's can be spread.
+    common = saved(contexts.repartition("seed", F.substring("context", 1, 1)).sortWithinPartitions("seed", "rank", "context").mapInArrow(_common, "key long, common long, common_first long"), "common_text")
+    reach = edges.join(common, "key").groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("edge", "common", "common_first")).alias("edges"))
+    return (marked.select("doc_id", "text_id", "marks").dropDuplicates(["doc_id", "text_id"]).join(reach, ["doc_id", "text_id"]).select("doc_id", "marks", "edges")
+            .mapInArrow(_passages(least_chars), "doc_id long, start long, end long, first_doc_id long, n_copies long, kept boolean"))

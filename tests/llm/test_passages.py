@@ -23,6 +23,29 @@ def test_shared_passages_are_found_and_nothing_else(documents):
         assert r.first_doc_id == r.doc_id // 2 * 2 and r.kept == (r.doc_id == r.first_doc_id)
 
 
+def test_passages_have_their_true_edges_whatever_their_place(documents):
+    rng = random.Random(8)
+    texts, expected = {}, set()
+    for i in range(0, 600, 2):
+        passage = prose(rng, 60)[:rng.randrange(100, 180)]
+        for k in (i, i + 1):
+            # Made-up text whose neighbours of the passage always differ.
+            before, after = prose(rng, 20) + "XY"[k % 2], "XY"[k % 2] + prose(rng, 20)
+            texts[k] = before + passage + after
+            expected.add((k, len(before), len(before) + len(passage), i, k == i))
+    assert {(r.doc_id, r.start, r.end, r.first_doc_id, r.kept) for r in repeated_passages(documents(texts)).collect()} == expected
+
+
+def test_first_copy_with_a_part_known_before_is_found(documents):
+    rng = random.Random(9)
+    passage = prose(rng, 60)[:160]
+    texts = {1: prose(rng, 30) + "X" + passage[50:115] + "X" + prose(rng, 30), 2: prose(rng, 30) + "Y" + passage + "Y", 3: "Z" + passage + "Z" + prose(rng, 30)}
+    rows = repeated_passages(documents(texts)).collect()
+    covered = {i: {k for r in rows if r.doc_id == i for k in range(r.start, r.end)} for i in texts}
+    assert covered[1] == set() and len(covered[2]) == len(covered[3]) == 160
+    assert not any(r.kept for r in rows if r.doc_id == 3 and r.end - r.start > 100)
+
+
 def test_odd_rows_have_only_repeats_of_their_own(odd_documents):
     assert {r.doc_id for r in repeated_passages(odd_documents).collect()} <= {6}
     assert licence_notices(odd_documents).count() == 0
