@@ -32,6 +32,12 @@ def test_groups_equal_brute_force(documents):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_short_texts_at_the_limit_are_linked(documents):
+    # Made-up pairs with four word pairs of five in common.
+    texts = {2 * i + k: " ".join(f"w{i}x{n}" for n in range(6 - k)) for i in range(400) for k in (0, 1)}
+    assert {r.doc_id: r.component_id for r in near_duplicates(documents(texts), 80, 2).collect()} == {i: i // 2 * 2 for i in texts}
+
+
 def test_odd_rows_are_linked_with_nothing(odd_documents):
     got = sorted((r.doc_id or 0, r.n_shingles, r.component_id, r.kept) for r in near_duplicates(odd_documents, 80, 2).collect())
     assert got == [(0, 3, None, True), (1, 0, 1, True), (2, 0, 2, True), (3, 0, 3, True), (4, 1, 4, True), (5, 1, 5, True), (5, 1, 5, True), (6, 1, 6, True)]
