@@ -2,7 +2,9 @@
 
 Each line, each paragraph and the whole text are compared with each template by the Dice coefficient of
 their sets of word pairs. The coefficient can't reach the threshold if the sizes differ too much, nor
-without a common pair, so most parts of a text are compared with nothing.
+without a common pair, so most parts of a text are compared with nothing. Notices inside other text are
+found by windows: of a template's length, where one of its word pairs has its place in the template, and
+from its first pair to its last.
 """
 
 from __future__ import annotations
@@ -43,11 +45,13 @@ def _pairs(words: np.ndarray) -> np.ndarray:
 
 class Scanner:
     def __init__(self, templates: list[tuple[str, str]], threshold: float):
-        self.names, self.threshold, self.pairs = [name for name, _ in templates], threshold, []
+        self.names, self.threshold, self.pairs, self.orders = [name for name, _ in templates], threshold, [], []
         for _, text in templates:
             data = ASCII_LOWER[np.frombuffer(text.encode(), np.uint8)]
             start, end, _ = word_spans(data, np.array([0, len(data)]), ASCII_NON_ALNUM)
-            self.pairs.append(_pairs(span_hashes(data, start, end)))
+            words = span_hashes(data, start, end)
+            self.pairs.append(_pairs(words))
+            self.orders.append((run_hashes(words, 2), 2) if len(words) > 1 else (words, 1))
         self.sizes, self.known = np.array([len(p) for p in self.pairs]), np.unique(np.concatenate(self.pairs))
 
     def best(self, words: np.ndarray) -> Iterator[tuple[str, float]]:
@@ -60,8 +64,31 @@ class Scanner:
             top = int(np.argmax(scores))
             yield self.names[near[top]], scores[top]
 
+    def windows(self, words: np.ndarray, pair: np.ndarray, text: np.ndarray, hits: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Word ranges inside one text that have enough of a template's pairs to be like it."""
+        bounds = np.searchsorted(text, np.arange(text[-1] + 2))
+        for order, width in self.orders:
+            values = (pair if width > 1 else words)[hits]
+            at = hits[np.isin(values, order)]
+            # Dice can't reach the threshold with fewer common pairs, nor in a longer window.
+            least = max(1, int(np.ceil(self.threshold / (2 - self.threshold) * len(np.unique(order)) - 1e-9)))
+            most = int((2 - self.threshold) / self.threshold * len(order))
+            if len(at) < least or (at[least - 1:] - at[:len(at) - least + 1]).min() >= most:
+                continue
+            placed = [(hits[values == value], i) for i, value in enumerate(order)]
+            hit = np.concatenate([h for h, _ in placed])
+            start = np.concatenate([h - i for h, i in placed])
+            first, last = placed[0][0], placed[-1][0]
+            ends = [last[i:j] for i, j in zip(np.searchsorted(last, first), np.searchsorted(last, first + most), strict=True)]
+            whole = np.repeat(first, [len(e) for e in ends])
+            end = np.concatenate([start + len(order), *[e + 1 for e in ends]]) + (width - 1)
+            hit, start = np.concatenate([hit, whole]), np.concatenate([start, whole])
+            start, end = np.maximum(start, bounds[text[hit]]), np.minimum(end, bounds[text[hit] + 1])
+            near = np.searchsorted(at, end) - np.searchsorted(at, start) >= least
+            yield from zip(start[near].tolist(), end[near].tolist(), strict=True)
+
     def scan(self, column: pa.Array) -> Iterator[tuple[int, str, float]]:
-        """(row, licence, coefficient) of each line, paragraph or text that is like a template."""
+        """(row, licence, coefficient) of each line, paragraph, text or window that is like a template."""
         for row, data, offsets in text_slices(column):
             lower = ASCII_LOWER[data]
             start, end, text = word_spans(lower, offsets, ASCII_NON_ALNUM)
@@ -89,6 +116,15 @@ class Scanner:
                 for name, score in self.best(words[a:b]):
                     found.append((a, b))
                     yield row + int(text[a]), name, score
+            taken = np.zeros(len(words), bool)
+            for a, b in found:
+                taken[a:b] = True
+            inside = [(b - a, score, -a, name) for a, b in set(self.windows(words, pair, text, hits)) if not taken[a:b].any() for name, score in self.best(words[a:b])]
+            # Of windows that overlap, the longest says most.
+            for size, score, a, name in sorted(inside, reverse=True):
+                if not taken[-a:size - a].any():
+                    taken[-a:size - a] = True
+                    yield row + int(text[-a]), name, score
 
 
 def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:

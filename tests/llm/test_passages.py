@@ -51,6 +51,13 @@ def test_odd_rows_have_only_repeats_of_their_own(odd_documents):
     assert licence_notices(odd_documents).count() == 0
 
 
+def test_notices_inside_other_text_are_found(documents):
+    texts = {1: "Copyright 2024 Acme Inc. All rights reserved.", 2: "This project is released under the MIT License.", 3: "Long ago we wrote this. It is licensed under the\nApache License, Version 2.0. Have fun\nwith it.",
+             4: "rights reserved", 5: "all", 6: "x All rights reserved. And again: all rights reserved. y"}
+    got = {(r.doc_id, r.licence, r.n_notices) for r in licence_notices(documents(texts)).collect()}
+    assert got == {(1, "proprietary", 1), (2, "MIT", 1), (3, "Apache-2.0", 1), (6, "proprietary", 2)}
+
+
 def test_licence_notices(documents):
     texts = {1: "code\nReleased under the  MIT licence\nmore", 2: "x\n  released UNDER the MIT License!\nAll rights reserved.\n", 3: "We licensed the version of this work.",
              4: "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.\n\nprose"}
