@@ -33,7 +33,7 @@ OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 CONTEXT_CHARS = 20
 CONTEXT_WORDS = "(?i)tel|phone|call|fax|mobile|mail|contact|card|visa|host|address"
 FEATURES = ["length", "digits", "dots", "gaps", "plus", "at", "letters", "after_letter", "after_sign", "before_letter", "before_sign", "named"]
-# The trees are fitted on so many proposals at most, those with the least hashes.
+# The trees are fitted on so many proposals at most, those with the least hashes; the threshold counts all others.
 FIT_ROWS = 20_000
 PRECISION = 0.98
 SPAN = "struct<start:int,kind:int,end:int>"
@@ -96,14 +96,18 @@ def proposals(docs: DataFrame) -> DataFrame:
         F.col("before").rlike(CONTEXT_WORDS).cast("int").alias("named"))
 
 
-def added_spans(found: DataFrame) -> DataFrame | None:
-    """(key, added): the proposals that the trees find as convincing as what the patterns find."""
+def added_spans(found: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame | None:
+    """(key, added): the proposals that the trees find as convincing as what the patterns find.
+
+    The trees are fitted on at most ``fit_rows`` proposals; all others set the threshold.
+    """
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found)
-    order = F.xxhash64("key", "start", "end")
-    fit = saved(rows.select("features", "known", order.alias("order")).orderBy("order").limit(FIT_ROWS), "fit_rows")
-    train, held = fit.filter("pmod(order, 3) != 0"), fit.filter("pmod(order, 3) = 0")
-    if train.select("known").distinct().count() < 2:
+    ordered = rows.select("features", "known", F.xxhash64("key", "start", "end").alias("order"))
+    train = saved(ordered.filter("pmod(order, 3) != 0").orderBy("order").limit(fit_rows), "fit_rows")
+    kinds, last = train.agg(F.count_distinct("known"), F.max("order")).first()
+    if kinds < 2:
         return None
+    held = ordered.filter((F.pmod("order", F.lit(3)) == 0) | (F.col("order") > last))
     model = GBTClassifier(labelCol="known", maxIter=10, maxDepth=4, seed=1).fit(train)
     score = F.round(vector_to_array("probability")[1], 2).alias("score")
     threshold, right, total = None, 0, 0
@@ -117,11 +121,11 @@ def added_spans(found: DataFrame) -> DataFrame | None:
     return chosen.groupBy("key").agg(F.collect_set(F.struct("start", "kind", "end")).alias("added"))
 
 
-def with_spans(docs: DataFrame) -> DataFrame:
+def with_spans(docs: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
     """``docs`` with _base (what the patterns find) and _spans (that, and what the trees add)."""
     keyed = docs.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit(""))).withColumn("_key", F.md5("text"))
     found = saved(proposals(keyed.select(F.col("_key").alias("key"), "text")).dropDuplicates(["key", "start", "end"]), "proposals")
-    added = added_spans(found)
+    added = added_spans(found, fit_rows)
     based = keyed.withColumn("_base", base_spans(F.col("text")))
     if added is None:
         return based.withColumn("_spans", F.col("_base")).drop("_key")
@@ -131,19 +135,22 @@ def with_spans(docs: DataFrame) -> DataFrame:
             .drop("_key", "_added"))
 
 
-def personal_data(docs: DataFrame) -> DataFrame:
+def personal_data(docs: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
     """The personal data in each row of ``docs`` (doc_id, text).
 
     Returns doc_id, base (found by the patterns) and spans (with those that the trees add): arrays of
     (start, kind, end), in code points, end exclusive, kind an index into ``KINDS``. A null or empty
-    text has none. Without proposals of both sorts nothing is learnt, and spans is base. Repeated rows
-    get equal results; other columns are ignored.
+    text has none. Without proposals of both sorts nothing is learnt, and spans is base. The trees are
+    fitted on at most ``fit_rows`` proposals. Repeated rows get equal results; other columns are ignored.
     """
-    return with_spans(docs.select("doc_id", "text")).select("doc_id", F.col("_base").alias("base"), F.col("_spans").alias("spans"))
+    return with_spans(docs.select("doc_id", "text"), fit_rows).select("doc_id", F.col("_base").alias("base"), F.col("_spans").alias("spans"))
 
 
-def redacted(docs: DataFrame) -> DataFrame:
-    """``docs`` with the personal data in text replaced by its kind in brackets; a null text stays."""
+def redacted(docs: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
+    """``docs`` with the personal data in text replaced by its kind in brackets; a null text stays.
+
+    ``fit_rows`` is as in ``personal_data``.
+    """
     names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
 
     def step(done: Column, s: Column) -> Column:
@@ -154,5 +161,5 @@ def redacted(docs: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts"))
     text = F.aggregate("_spans", start, step, lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(F.col("text"), done["end"] + 1, F.length("text"))))
-    marked = with_spans(docs.withColumn("_null", F.col("text").isNull()))
+    marked = with_spans(docs.withColumn("_null", F.col("text").isNull()), fit_rows)
     return marked.withColumn("text", F.when(~F.col("_null"), F.when(F.size("_spans") == 0, F.col("text")).otherwise(text))).select(docs.columns)

@@ -1,6 +1,8 @@
 import re
 
-from riskmesh.llm.personal_data import KINDS, personal_data, redacted
+from pyspark.sql import functions as F
+
+from riskmesh.llm.personal_data import FEATURES, KINDS, added_spans, personal_data, redacted
 
 # All of it is made up.
 TEXTS = {
@@ -30,3 +32,12 @@ def test_redacted_text_keeps_the_rest(documents, odd_documents):
     assert got.columns == docs.columns
     assert {r.doc_id: r.text for r in got.collect()} == {1: f"ü [{KINDS[0].upper()}], then [IP].", 2: None, 3: "clean"}
     assert sorted(map(str, redacted(odd_documents).collect())) == sorted(map(str, odd_documents.collect()))
+
+
+def test_threshold_counts_proposals_beyond_the_fitted_ones(spark):
+    # Made-up proposals: those with the least hashes say that long ones are known, the others that they aren't.
+    rows = spark.range(3000).select(F.col("id").cast("string").alias("key"), F.lit(0).alias("start"), F.lit(9).alias("end"), F.lit(3).alias("kind"), (F.col("id") % 2).cast("int").alias("length"))
+    order = F.xxhash64("key", "start", "end")
+    least = rows.select(order.alias("order")).orderBy("order").limit(600).agg(F.max("order")).first()[0]
+    rows = rows.withColumn("known", F.when(order <= least, F.col("length")).otherwise(0)).withColumns({name: F.lit(0) for name in FEATURES if name != "length"})
+    assert added_spans(rows, fit_rows=300) is None
