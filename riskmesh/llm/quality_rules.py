@@ -58,9 +58,13 @@ def repeated_words(windows: Column, window: int = REPEAT_WINDOW) -> Column:
 
 
 def ngram_buckets(words: Column) -> Column:
-    """The bucket of each pair of neighbouring word endings; the last word's neighbour is null."""
+    """The bucket of each pair of neighbouring word endings; the last word's neighbour is null.
+
+    A word that is said again at once has the last bucket, whatever the word.
+    """
     ending = lambda w: F.substring(w, -ENDING_CHARS, ENDING_CHARS)
-    return F.transform(words, lambda w, i: F.pmod(F.xxhash64(ending(w), ending(F.get(words, i + 1))), F.lit(BUCKETS)))
+    return F.transform(words, lambda w, i: F.when(w == F.get(words, i + 1), F.lit(BUCKETS - 1).cast("long"))
+                       .otherwise(F.pmod(F.xxhash64(ending(w), ending(F.get(words, i + 1))), F.lit(BUCKETS - 1))))
 
 
 def ngram_weights(docs: DataFrame, trusted: DataFrame) -> Column:

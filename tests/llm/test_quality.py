@@ -42,6 +42,21 @@ def test_noise_is_rejected_and_prose_kept(documents, spark):
     assert {r.doc_id for r in accepted(documents(good | bad), trusted).collect()} == set(good)
 
 
+def test_words_said_again_at_once_are_rejected(documents, spark):
+    rng = random.Random(4)
+    words = [a + b for a in "bcdlmr" for b in ("one", "ark", "ill", "ead")]
+    good = {}
+    for i in range(400):
+        text = [rng.choice(words)]
+        while len(text) < 60:
+            text.append(rng.choice([w for w in words if w != text[-1]]))
+        good[i] = " ".join(text)
+    # Made-up junk: each word five times, in which no eight words come again.
+    junk = {1000 + i: " ".join(" ".join([w] * 5) for w in rng.sample(words, 8)) for i in range(8)}
+    trusted = spark.createDataFrame([(i,) for i in range(200)], "doc_id long")
+    assert {r.doc_id for r in accepted(documents(good | junk), trusted).collect()} == set(good)
+
+
 def test_learnt_scores_hold_on_unseen_documents(documents, spark):
     good, bad = corpus()
     labels = spark.createDataFrame([(i, int(i < 100)) for i in good | bad if i % 3], "doc_id long, quality int")
