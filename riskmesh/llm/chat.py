@@ -61,7 +61,8 @@ def formatted(conversations: DataFrame, tokenizer_file: str, budget: int = 2048,
 
     Returns conv_id, window (from 0), n_repeated (turns at its start that earlier windows had), text and
     loss (spans of text that bear loss, in code points). A window has at most ``budget`` tokens of text,
-    but a turn is never cut: one that is longer by itself has a window alone with what it repeats.
+    but a turn is never cut: one that doesn't fit in beside the system turn has a window alone with that.
+    What a window repeats of other turns leaves room for its first new one.
 
     A null text or role counts as empty. Equal turn numbers, as in repeated rows, are ordered by role
     and text, and each is a turn; null turns come first; rows without conv_id are one conversation.
@@ -81,7 +82,8 @@ def formatted(conversations: DataFrame, tokenizer_file: str, budget: int = 2048,
                     now, number, system, repeated, new = (conv_id,), 0, None, [], []
                 elif new and sum(t[2] for t in repeated) + sum(t[2] for t in new) + turn[2] > budget:
                     rows.append(window_row(conv_id, number, repeated, new))
-                    recent, left = [], history
+                    fixed = turn[2] + (system[2] if system else 0)
+                    recent, left = [], min(history, budget - fixed)
                     for old in reversed([t for t in repeated + new if t is not system]):
                         left -= old[2]
                         if left < 0:

@@ -1,7 +1,10 @@
 import hashlib
 import os
 
+import pyarrow as pa
+
 from riskmesh.llm.chat import escaped, formatted, read_back, read_turns, unescaped
+from riskmesh.llm.packing import token_ids
 
 WORDS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 # Made-up turns, some of which imitate control strings.
@@ -16,6 +19,14 @@ def test_escaping_is_reversible_and_leaves_no_control_string():
         assert not any(c in escaped(text) for c in ("<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>"))
 
 
+def test_repeated_history_leaves_room_for_the_next_turn(spark):
+    # Made-up turns; the last one fits only if less is repeated.
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "user", "word " * 25), (1, 2, "user", "word " * 25), (1, 3, "assistant", "word " * 80)]
+    windows = formatted(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), WORDS, budget=100, history=30).collect()
+    sizes = [sum(len(ids) for ids in token_ids(pa.array([text for _, text in read_turns(w.text)]), WORDS)) for w in windows]
+    assert len(sizes) == 2 and max(sizes) <= 100 and min(sizes) > 50
+
+
 def test_windows_read_back_as_the_conversations(spark):
     rows = spark.createDataFrame(ROWS, "conv_id long, turn long, role string, text string")
     windows = formatted(rows, WORDS, budget=100, history=30)
