@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskmesh.llm import secret_scan
 from riskmesh.llm.decontamination import benchmark_matches
 from riskmesh.llm.licences import licence_notices
 from riskmesh.llm.near_dedup import near_duplicates
@@ -14,6 +15,8 @@ from riskmesh.llm.packing import packed
 from riskmesh.llm.personal_data import KINDS, personal_data
 from riskmesh.llm.quality_classifier import quality_scores
 from riskmesh.llm.quality_rules import quality_rules
+from riskmesh.llm.resampling import resampled
+from riskmesh.llm.secret_scan import secrets
 from riskmesh.llm.substring_dedup import repeated_passages
 from riskmesh.llm.token_counts import token_counts
 
@@ -60,13 +63,32 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules(table(spark, folder, "documents"), table(spark, folder, "labels").filter("quality = 1"))
 
 
+def listed(spans: str, kinds: tuple[str, ...]) -> Column:
+    """The spans of a column as text, ``kind:start:end`` and so on."""
+    names = F.array(*[F.lit(kind) for kind in kinds])
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def count_of(kinds: tuple[str, ...], kind: str) -> Column:
+    """How many spans of ``kind`` the patterns found."""
+    return F.size(F.filter("base", lambda s: s["kind"] == kinds.index(kind))).cast("long").alias(f"n_{kind}")
+
+
 def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
     """How much personal data each document has, and where."""
-    def listed(spans: Column) -> Column:
-        names = F.array(*[F.lit(kind) for kind in KINDS])
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
-    counts = [F.size(F.filter("base", lambda s, no=no: s["kind"] == no)).cast("long").alias(f"n_{kind}") for no, kind in enumerate(KINDS)]
-    return personal_data(table(spark, folder, "documents")).select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    found = personal_data(table(spark, folder, "documents"))
+    return found.select("doc_id", *[count_of(KINDS, kind) for kind in KINDS], F.sha2(listed("base", KINDS), 256).alias("base_sha256"), listed("spans", KINDS).alias("spans"))
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets each document has, and where."""
+    found, kinds = secrets(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.tiktoken")), secret_scan.KINDS
+    return found.select("doc_id", *[count_of(kinds, kind) for kind in kinds[:3]], F.sha2(listed("base", kinds), 256).alias("base_sha256"), listed("spans", kinds).alias("spans"))
+
+
+def drawn_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark."""
+    return resampled(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
