@@ -62,6 +62,14 @@ def cell_to_long(cell: Column) -> Column:
     return F.conv(cell, 16, 10).cast("bigint")
 
 
+def cell_centre(cell: Column) -> Column:
+    """Centre (lon, lat) of the hexagon with an integer id."""
+    q = F.floor(cell / F.lit(HEX_AXIS_SPAN)) - HEX_AXIS_OFFSET
+    r = cell % F.lit(HEX_AXIS_SPAN) - HEX_AXIS_OFFSET
+    x, y = HEX_EDGE_M * math.sqrt(3) * (q + r / 2), HEX_EDGE_M * 1.5 * r
+    return F.struct((x / METRES_PER_DEG_LON).alias("lon"), (y / METRES_PER_DEG_LAT).alias("lat"))
+
+
 def make_point(lon: Column, lat: Column) -> Column:
     """Point struct; null when either coordinate is null."""
     return F.when(lon.isNotNull() & lat.isNotNull(), F.struct(lon.alias("lon"), lat.alias("lat")))
@@ -75,7 +83,7 @@ def _segments(line: Column) -> Column:
     return F.zip_with(head, tail, lambda a, b: F.struct(a.alias("a"), b.alias("b")))
 
 
-def _ring_edges(ring: Column) -> Column:
+def ring_edges(ring: Column) -> Column:
     """Edges of a ring, closing it by joining the last vertex back to the first."""
     closed = F.concat(ring, F.slice(ring, 1, 1))
     return _segments(closed)
@@ -116,7 +124,7 @@ def _ring_moments(ring: Column) -> Column:
             (acc.my + (e.a.lat + e.b.lat) * cross / 6.0).alias("my"),
         )
 
-    return F.aggregate(_ring_edges(ring), acc0, step)
+    return F.aggregate(ring_edges(ring), acc0, step)
 
 
 def polygon_centroid(poly: Column) -> Column:
@@ -166,12 +174,12 @@ def _crosses(px: Column, py: Column, e) -> Column:
 
 
 def ring_on_boundary(ring: Column, px: Column, py: Column) -> Column:
-    return F.exists(_ring_edges(ring), lambda e: _on_edge(px, py, e))
+    return F.exists(ring_edges(ring), lambda e: _on_edge(px, py, e))
 
 
 def ring_contains(ring: Column, px: Column, py: Column) -> Column:
     """Even-odd ray-casting test (boundary handling is left to ``ring_on_boundary``)."""
-    hits = F.aggregate(_ring_edges(ring), F.lit(0),
+    hits = F.aggregate(ring_edges(ring), F.lit(0),
                        lambda acc, e: acc + F.when(_crosses(px, py, e), 1).otherwise(0))
     return hits % 2 == 1
 
@@ -187,6 +195,15 @@ def polygon_strictly_contains(poly: Column, px: Column, py: Column) -> Column:
     )
 
 
+def edges_strictly_contain(rings: Column, px: Column, py: Column) -> Column:
+    """``polygon_strictly_contains`` for rings given as lists of edges; edges above or below the point may be missing."""
+    on_border = lambda ring: F.exists(ring, lambda e: _on_edge(px, py, e))
+    inside = lambda ring: F.aggregate(ring, F.lit(0), lambda n, e: n + F.when(_crosses(px, py, e), 1).otherwise(0)) % 2 == 1
+    holes = F.slice(rings, 2, F.greatest(F.size(rings) - 1, F.lit(0)))
+    outer = F.element_at(rings, 1)
+    return inside(outer) & ~on_border(outer) & ~F.exists(holes, lambda ring: inside(ring) | on_border(ring))
+
+
 def line_bbox(line: Column) -> Column:
     """struct<min_lon, max_lon, min_lat, max_lat> of a vertex list."""
     lons = F.transform(line, lambda p: p.lon)

@@ -75,19 +75,18 @@ TRAINING_COLUMNS = [
 ]
 
 
-def training_table(incidents: DataFrame, universe: DataFrame) -> DataFrame:
+def training_table(incidents: DataFrame, universe: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """One row per trusted incident with calendar, period, offence, prior-year and cell features.
 
-    Cell ids are never cleaned; names are gold-cleaned (a missing city stays null).
+    Prior-year features come from ``stats``, by default those of the incidents themselves. Cell ids are
+    never cleaned; names are gold-cleaned, so those of cells outside the mesh are unknown, not null.
     """
     enriched = enriched_incidents(incidents)
-    lagged = with_prior_year(enriched, cell_year_stats(enriched))
+    lagged = with_prior_year(enriched, cell_year_stats(enriched) if stats is None else stats)
     joined = lagged.join(universe, "H3_INDEX", "left")
     return joined.select(
         *[
-            F.when(F.col("CIDADE").isNotNull(), text.clean_gold(F.col("CIDADE"))).alias("CIDADE") if c == "CIDADE"
-            else text.clean_gold(F.col("BAIRRO")).alias("BAIRRO") if c == "BAIRRO"
-            else F.col(c)
+            text.clean_gold(F.col(c)).alias(c) if c in ("CIDADE", "BAIRRO") else F.col(c)
             for c in TRAINING_COLUMNS
         ]
     )

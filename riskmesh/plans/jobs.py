@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmesh.functions import geo, temporal
-from riskmesh.operators import demography, dossier, features, incidents, mesh, model, registry
+from riskmesh.operators import demography, dossier, exposure, features, incidents, mesh, model, registry
 from riskmesh.plans.lake import Lake
 from riskmesh.session import work_folder
 from riskmesh.sources import lakeio, workbooks
@@ -566,16 +566,14 @@ def _row_key(df: DataFrame) -> DataFrame:
     return df.withColumn("row_key", key)
 
 
-def scored_dossier(spark: SparkSession, root: str) -> DataFrame:
-    """Past rows and scenarios scored with the saved model and calibrated together (materialised)."""
-    t = trained(spark, root)
-    lake = t.lake
-    scen = dossier.scenario_grid(dossier.cell_profile(t.training), lake.cell_year_stats)
-    past = t.training.withColumn("is_scenario", F.lit(False))
+def scored_rows(lake: Lake, fitted, training: DataFrame, stats: DataFrame) -> DataFrame:
+    """Past rows and scenarios scored with a fitted model and calibrated together (materialised)."""
+    scen = dossier.scenario_grid(dossier.cell_profile(training), stats)
+    past = training.withColumn("is_scenario", F.lit(False))
     keyed = _row_key(past.unionByName(scen.withColumn("is_scenario", F.lit(True)), allowMissingColumns=True))
-    shared = [c for c in t.training.columns if c in set(scen.columns)]
+    shared = [c for c in training.columns if c in set(scen.columns)]
     rows = keyed.select(*shared, "is_scenario", "row_key")
-    scored = model.score(t.model, rows).withColumnRenamed("prediction", "raw_prediction").drop("link_prediction")
+    scored = model.score(fitted, rows).withColumnRenamed("prediction", "raw_prediction").drop("link_prediction")
     scored = lake.materialize(scored)
     return lake.materialize(model.calibrate(scored, keep_unrounded=True))
 
@@ -583,7 +581,8 @@ def scored_dossier(spark: SparkSession, root: str) -> DataFrame:
 def _dossier(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake.open(spark, root)
     if "dossier" not in lake.derived:
-        lake.derived["dossier"] = scored_dossier(spark, root)
+        t = trained(spark, root)
+        lake.derived["dossier"] = scored_rows(lake, t.model, t.training, lake.cell_year_stats)
     return lake.derived["dossier"]
 
 
@@ -607,7 +606,7 @@ DOSSIER_COLUMNS = ["H3_INDEX", "CIDADE", "BAIRRO", "DATAOCORRENCIA", "SAZON_PERI
                    "RISCO_PREDITO_IA"]
 
 
-def _dossier_table(d: DataFrame) -> DataFrame:
+def dossier_table(d: DataFrame) -> DataFrame:
     """What is published: nothing in it leads back to the report that a row is from."""
     rest = [c for c in d.columns if c not in DOSSIER_COLUMNS and c not in ("raw_prediction", "_risk_unrounded", "row_key")]
     return d.select(*DOSSIER_COLUMNS, *rest)
@@ -618,7 +617,7 @@ def build_dossier(spark: SparkSession, root: str, out: str | None = None) -> Dat
     out = out or work_folder(spark, "dossier")
     d = _dossier(spark, root)
     attr = _attribution(spark, root)
-    lakeio.write_layer(_dossier_table(d), f"{out}/dossier")
+    lakeio.write_layer(dossier_table(d), f"{out}/dossier")
     lakeio.write_layer(attr, f"{out}/attribution")
     lakeio.write_records_json(dossier.score_summary(d, spark.read.parquet(f"{out}/attribution")),
                               f"{out}/audit_scoring")
@@ -683,7 +682,7 @@ LEFT JOIN {db}.tb_dim_calendario c ON d.DATAOCORRENCIA = c.DATA_BASE
 
 
 def _published(spark: SparkSession, root: str) -> DataFrame:
-    d = _dossier_table(_dossier(spark, root))
+    d = dossier_table(_dossier(spark, root))
     return publish(spark, d, _attribution(spark, root), work_folder(spark, "warehouse"))
 
 
@@ -699,6 +698,50 @@ def publish_serving_tables(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "object_name string, object_kind string, rows bigint")
 
 
+# --- exposure: neighbouring cells, roads and sectors --------------------------------
+
+def cell_contagion(spark: SparkSession, root: str) -> DataFrame:
+    """The severity table that cells around weigh on; checked to have all its columns and no personal data."""
+    lake = Lake.open(spark, root)
+    table = exposure.cell_severity(lake.enriched, lake.cell_names, demography.state_sectors(lake.table("sector_shapes")))
+    broken = check_contract_of(table, SEVERITY_COLUMNS).collect()
+    if broken:
+        raise ValueError(f"the severity table breaks its contract: {broken}")
+    return table
+
+
+def road_risk(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake.open(spark, root)
+    return exposure.road_risk(demography.major_roads(lake.table("map_features")), lake.incidents_checkpointed)
+
+
+LAKE_DB = "riskmesh_lake"
+
+
+def register_table(spark: SparkSession, name: str, path: str) -> str:
+    """Names a stored Parquet layer in the catalog; an earlier table of that name is forgotten, its files stay."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {LAKE_DB}")
+    spark.sql(f"DROP TABLE IF EXISTS {LAKE_DB}.{name}")
+    spark.sql(f"CREATE TABLE {LAKE_DB}.{name} USING parquet LOCATION '{path}'")
+    if spark.sql(f"DESCRIBE {LAKE_DB}.{name}").filter("col_name = '# Partition Information'").count():
+        spark.sql(f"MSCK REPAIR TABLE {LAKE_DB}.{name}")
+    return f"{LAKE_DB}.{name}"
+
+
+def sector_risk_of(spark: SparkSession, incidents: str, sectors: str) -> DataFrame:
+    """Severity per 1,000 residents from two catalog tables, given by name and read anew each time."""
+    for name in (incidents, sectors):
+        spark.catalog.refreshTable(name)
+    return exposure.sector_risk_rates(spark.table(incidents), demography.state_sectors(spark.table(sectors)))
+
+
+def sector_risk_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the incidents, names them and the sectors in the catalog, and relates both."""
+    store = work_folder(spark, "incident_store")
+    lakeio.write_layer(Lake.open(spark, root).incidents_checkpointed, store)
+    return sector_risk_of(spark, register_table(spark, "incidents", store), register_table(spark, "sector_shapes", f"{root.rstrip('/')}/sector_shapes.parquet"))
+
+
 # --- quality checks ----------------------------------------------------------------
 
 PRIVACY_TERMS = ["NOME", "CPF", "RG", "VITIMA", "AUTOR", "TELEFONE", "ENDERECO", "LATITUDE", "LONGITUDE"]
@@ -711,8 +754,14 @@ def check_contract_of(df: DataFrame, required: list[str], terms: list[str] = PRI
     return df.sparkSession.createDataFrame(rows, "kind string, column_name string, term string")
 
 
+# What a severity table must offer to the tools that read it.
+SEVERITY_COLUMNS = ["H3_INDEX", "INDICE_GRAVIDADE", "ANO_REF", "CONTAGIO_PONDERADO", "PRESSAO_RISCO_LOCAL", "NM_MUN",
+                    "PERIODO_DIA"]
+
+
 def check_contract(spark: SparkSession, root: str) -> DataFrame:
-    return check_contract_of(build_serving_view(spark, root), VIEW_COLUMNS)
+    """How far the serving view is from a severity table without personal data."""
+    return check_contract_of(build_serving_view(spark, root), SEVERITY_COLUMNS)
 
 
 def check_invariants(spark: SparkSession, root: str) -> DataFrame:

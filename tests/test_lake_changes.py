@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskmesh.operators import demography
-from riskmesh.plans import jobs
+from riskmesh.plans import jobs, refresh
 from riskmesh.plans.lake import Lake
 from riskmesh.sources import lakeio
 
@@ -17,7 +17,7 @@ POINT = "struct<lon:double,lat:double>"
 @pytest.fixture
 def raw(sf001, tmp_path):
     for name in ("report_cells", "street_faces", "census_rows", "neighbourhoods"):
-        shutil.copy(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
     return str(tmp_path)
 
 
@@ -44,6 +44,39 @@ def test_rerun_replaces_only_the_chosen_years(spark, raw, tmp_path):
     assert files("incidents", 2024) and spark.read.json(f"{store}/audit_funnel").filter("ANO_ARQUIVO = 2031").first().raw == 0
 
 
+def test_refresh_stopped_after_changed_input_leaves_no_old_layer(spark, tmp_path):
+    base = str(tmp_path / "layers")
+
+    def run(version, stop_at=None):
+        def build(name):
+            if name == stop_at:
+                raise InterruptedError
+            return spark.createDataFrame([(version,)], "made_from string")
+        return [r.status for r in refresh.rebuild(spark, [(n, lambda n=n: build(n)) for n in "abc"], version, base).collect()]
+
+    assert run("old") == ["BUILT"] * 3 and run("old") == ["SKIPPED"] * 3
+    with pytest.raises(InterruptedError):
+        run("new", stop_at="b")
+    assert run("new") == ["SKIPPED", "BUILT", "BUILT"]
+    assert {spark.read.parquet(f"{base}/{n}").first()[0] for n in "abc"} == {"new"}
+
+
+def test_catalog_tables_are_read_anew(spark, tmp_path):
+    square = lambda x: [[(x, 0.0), (x + 1, 0.0), (x + 1, 1.0), (x, 1.0)]]
+    sector = lambda i: (str(i), "35", 100, square(float(i)))
+    shapes, incidents = str(tmp_path / "shapes"), str(tmp_path / "incidents")
+    sectors = lambda *ids: spark.createDataFrame([sector(i) for i in ids], f"id_setor string, id_uf string, pessoas long, geometria array<array<{POINT}>>").write.mode("append").parquet(shapes)
+    happened = lambda x: spark.createDataFrame([(x, 0.5, "FURTO", 2024)], "LONGITUDE double, LATITUDE double, RUBRICA string, ANO_ARQUIVO int").write.mode("append").partitionBy("ANO_ARQUIVO").parquet(incidents)
+    sectors(1), happened(1.5)
+    names = jobs.register_table(spark, "test_incidents", incidents), jobs.register_table(spark, "test_shapes", shapes)
+    rates = lambda: {r.id_setor: (r.incidents, r.severity_per_1000) for r in jobs.sector_risk_of(spark, *names).collect()}
+    assert rates() == {"1": (1, 20.0), None: (0, None)}
+    happened(1.2), happened(2.5)
+    assert rates() == {"1": (2, 40.0), None: (1, None)}
+    sectors(2)
+    assert rates() == {"1": (2, 40.0), "2": (1, 20.0), None: (0, None)}
+
+
 def test_files_with_damaged_pages_are_listed_and_left_out(spark, tmp_path):
     folder = str(tmp_path / "layer")
     for k in range(2):
@@ -69,7 +102,7 @@ def test_points_far_from_every_road_are_kept(spark):
 def test_published_dossier_has_no_report_key(spark):
     row = spark.createDataFrame([("ocorrencias_2025.xlsx|A|10",)], "row_key string")
     scored = row.withColumns({c: F.lit(None).cast("string") for c in [*jobs.DOSSIER_COLUMNS, "raw_prediction", "_risk_unrounded"]})
-    assert jobs._dossier_table(scored).columns == jobs.DOSSIER_COLUMNS
+    assert jobs.dossier_table(scored).columns == jobs.DOSSIER_COLUMNS
 
 
 def test_approximate_coverage_is_exact_for_small_counts(spark, sf001):

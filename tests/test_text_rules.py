@@ -1,4 +1,4 @@
-from conftest import one_col
+from rule_values import one_col
 
 from riskmesh.functions import text
 

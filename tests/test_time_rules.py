@@ -1,6 +1,6 @@
 import datetime as dt
 
-from conftest import one_col
+from rule_values import one_col
 from pyspark.sql import functions as F
 
 from riskmesh.functions import temporal
