@@ -7,9 +7,10 @@ Bands of bins are bucket keys. With 36 bands of 6 bins, a pair at similarity 0.8
 once in 50,000 times; more similar pairs practically always share one.
 
 A bucket never emits all of its pairs. One hub, the member that shares most buckets, is compared
-with the rest (a star); pairs that are already connected are skipped. Buckets that still hold
-several components elect more hubs, until every pair of members was compared or is connected.
-Comparison is exact, on full sets; only pairs whose sizes alone rule out similarity are left out.
+with the rest (a star), which settles nearly all buckets. Members of those that still hold several
+components are compared in blocks: a task takes two blocks, counts what all of their sets have in
+common as products of matrices, and emits no more links than connect them. Comparison is exact, on
+full sets.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ from riskmesh.llm.words import ASCII_LOWER, ASCII_SPACE, mixed, run_hashes, span
 BANDS, BAND_BINS = 36, 6
 _BINS = BANDS * BAND_BINS
 _BORROW_TRIES = 32
-# From one round to the next, a bucket that is not settled elects this many times more hubs.
-HUB_GROWTH = 32
+# So many members of an open bucket are compared with each other, or with as many others, in one go.
+BLOCK_NODES = 256
+_COLUMNS = 4096
 
 
 def shingle_sets(column: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
@@ -133,30 +135,60 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+def _linked_within(percent: int):
+    """Links of one block of a bucket: as few as connect all that is similar there and isn't connected yet."""
+    def run(block: pa.Table) -> pa.Table:
+        nodes, rows = block["node"].to_numpy(), block["shingles"].combine_chunks()
+        sizes = rows.value_lengths().to_numpy().astype(np.int64)
+        _, column = np.unique(rows.flatten().to_numpy(), return_inverse=True)
+        owner = np.repeat(np.arange(len(nodes)), sizes)
+        order = np.argsort(column, kind="stable")
+        column, owner = column[order], owner[order]
+        common = np.zeros((len(nodes), len(nodes)), np.float32)
+        # Shingles are taken some at a time, so the memory doesn't depend on their number.
+        for first in range(0, int(column[-1]) + 1, _COLUMNS):
+            part = slice(*np.searchsorted(column, [first, first + _COLUMNS]))
+            has = np.zeros((len(nodes), _COLUMNS), np.float32)
+            has[owner[part], column[part] - first] = 1
+            common += has @ has.T
+        similar = 100 * common.astype(np.int64) >= percent * (sizes[:, None] + sizes - common.astype(np.int64))
+        component = block["component"].to_numpy()
+        similar |= component[:, None] == component
+        a, b, new = [], [], np.ones(len(nodes), bool)
+        for root in range(len(nodes)):
+            reached, new[root] = [root] if new[root] else [], False
+            while reached:
+                at = reached.pop()
+                found = np.flatnonzero(similar[at] & new)
+                new[found] = False
+                reached += found.tolist()
+                joined = nodes[found[component[found] != component[at]]]
+                a += [nodes[at]] * len(joined)
+                b += joined.tolist()
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    return run
+
+
+def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect all that is similar among the members (key, node, size, rank) of buckets."""
-    links, hubs = None, 1
-    labelled = members.withColumn("component", F.col("node"))
-    while True:
-        unsettled = (labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                     .filter("low != high").select("key"))
-        labelled = saved(labelled.join(unsettled, "key"), "open_buckets")
-        if labelled.isEmpty():
-            return links
-        elected = saved(
-            labelled.groupBy("key", F.pmod(F.xxhash64("node"), F.lit(hubs)).alias("part"))
-            .agg(F.max(F.struct("rank", "node", "size", "component")).alias("hub"))
-            .select("key", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size"), F.col("hub.component").alias("hub_component")), "hubs")
-        pairs = (labelled.join(elected, "key")
-                 .filter((F.col("component") != F.col("hub_component"))
-                         & (100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size")))
-                 .select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct())
-        found = saved(_confirmed(pairs, sets, percent), "links")
-        links = found if links is None else links.union(found)
-        rest = labelled.join(elected.select("key", F.col("hub").alias("node")), ["key", "node"], "left_anti").drop("component")
-        labelled = (rest.join(connected_components(links), "node", "left")
-                    .select("key", "node", "size", "rank", F.coalesce("component", "node").alias("component")))
-        hubs *= HUB_GROWTH
+    hubs = saved(members.groupBy("key").agg(F.max(F.struct("rank", "node", "size")).alias("hub")).select("key", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size")), "hubs")
+    rest = members.join(hubs, "key").filter("node != hub")
+    pairs = (rest.filter(100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size"))
+             .select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct())
+    stars = saved(_confirmed(pairs, sets, percent), "stars")
+
+    labelled = saved(rest.select("key", "node").join(connected_components(stars), "node", "left").select("key", "node", F.coalesce("component", "node").alias("component")), "labelled")
+    # Of buckets with the same members one is enough.
+    unsettled = (labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("crowd"), F.bit_xor(F.xxhash64("node")).alias("members"))
+                 .filter("low != high").groupBy("crowd", "members").agg(F.min("key").alias("key")))
+    blocks = F.ceil(F.col("crowd") / BLOCK_NODES).cast("int")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(F.least(i, "own").alias("one"), F.greatest(i, "own").alias("other")))
+    # Blocks meet in pairs; one alone meets itself.
+    meetings = F.filter(others, lambda m: (m["one"] != m["other"]) | (F.col("blocks") == 1))
+    open_members = labelled.join(unsettled.select("key", blocks.alias("blocks")), "key").select("key", "node", "component", "blocks").withColumn("own", own)
+    placed = open_members.join(sets, "node").select("key", "node", "component", "shingles", F.explode(meetings).alias("m")).select("key", "node", "component", "shingles", "m.*")
+    return stars.union(saved(placed.groupBy("key", "one", "other").applyInArrow(_linked_within(percent), "a long, b long"), "block_links"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
@@ -186,10 +218,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
 
     candidates = docs.join(small_side(ranks.select(F.col("node").alias("doc_id"))), "doc_id", "left_semi")
     sets = saved(candidates.mapInArrow(_sets(shingle_words), "node long, shingles array<long>").dropDuplicates(["node"]), "shingle_sets")
-    links = _links(members, sets, percent)
-
-    if links is not None:
-        nodes = nodes.join(connected_components(links), "node", "left").select("digest", F.coalesce("component", "node").alias("node"))
+    nodes = nodes.join(connected_components(_links(members, sets, percent)), "node", "left").select("digest", F.coalesce("component", "node").alias("node"))
     return (signed.drop("keys").join(nodes, "digest", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("node", "doc_id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))

@@ -1,5 +1,6 @@
 import random
 
+from riskmesh.llm import near_dedup
 from riskmesh.llm.near_dedup import connected_components, near_duplicates, without_near_duplicates
 
 
@@ -17,7 +18,9 @@ def brute_force(texts, percent, n):
     return {i: (len(sets[i]), group[i]) for i in sets}
 
 
-def test_groups_equal_brute_force(documents):
+def test_groups_equal_brute_force(documents, monkeypatch):
+    # Buckets of more than three open members take several blocks.
+    monkeypatch.setattr(near_dedup, "BLOCK_NODES", 3)
     rng = random.Random(3)
     texts = {}
     for i in range(0, 60, 6):
