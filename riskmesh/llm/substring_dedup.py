@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmesh.llm.storage import saved, small_side
@@ -199,11 +199,13 @@ def repeated_passages(docs: DataFrame, least_chars: int = LEAST_PASSAGE) -> Data
     # Among as many places as a seed has bytes one is chosen, so 2 * size - 1 bytes always hold one.
     size = (least_chars + 1) // 2
     texts = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn("text_id", F.xxhash64("text"))
-    seeded = saved(texts.mapInArrow(_seeds(size), "doc_id long, text_id long, starts array<int>, digests array<long>"), "seeds")
+    seeded = texts.mapInArrow(_seeds(size), "doc_id long, text_id long, starts array<int>, digests array<long>")
     places = seeded.select("doc_id", "text_id", F.explode(F.arrays_zip("starts", "digests")).alias("s")).select("doc_id", "text_id", F.col("s.starts").alias("start"), F.col("s.digests").alias("digest"))
-    several = saved(places.groupBy("digest").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first")).filter("copies > 1"), "repeated_seeds")
+    # Most seeds occur once. All of them move only one time, and those leave at once.
+    same = Window.partitionBy("digest")
+    several = places.withColumns({"copies": F.count("*").over(same), "first": F.min(F.struct("doc_id", "start")).over(same)}).filter("copies > 1")
     again = F.struct("doc_id", "start") != F.col("first")
-    found = places.join(several, "digest").groupBy("doc_id", "text_id").agg(F.sort_array(F.collect_set(F.struct(
+    found = several.groupBy("doc_id", "text_id").agg(F.sort_array(F.collect_set(F.struct(
         "start", "digest", again.alias("again"), F.col("first.doc_id").alias("first_doc_id"), "copies"))).alias("seeds"))
     marked = saved(texts.join(found, ["doc_id", "text_id"]).mapInArrow(_marked(size), f"doc_id long, text_id long, marks array<struct<{_MARK}>>, sides array<struct<{_SIDE}>>"), "marked_seeds")
 
