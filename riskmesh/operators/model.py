@@ -245,6 +245,39 @@ def regression_metrics(pred: DataFrame, label: str = "label", prediction: str =
     return agg.select("n", F.round("mae", 4).alias("mae"), F.round(r2, 4).alias("r2"))
 
 
+def backtest_by_year(training: DataFrame) -> DataFrame:
+    """How well a model fitted on all earlier rows predicts each occurrence year (ANO), next to their mean label.
+
+    Returns rows_train, rows_test, mae_mean and mae_model for each year that has earlier rows; rows without a date
+    take no part. Weights, category values and target means come from the earlier rows alone. A number beyond all
+    earlier ones counts as the nearest of those, because a log-linear model would multiply the difference. Earlier
+    rows with one label throughout predict that label.
+    """
+    numbers = _design(training.columns)[2]
+    filled = lambda c: F.coalesce(F.col(c), F.lit(0))
+    year, label = F.year("DATAOCORRENCIA"), F.col(LABEL)
+    dated = training.filter("DATAOCORRENCIA IS NOT NULL").withColumn("_year", year).checkpoint()
+    # One row a year.
+    of_year = {r["_year"]: r for r in dated.groupBy("_year").agg(F.count("*").alias("n"), F.sum(LABEL).alias("total"), F.min(LABEL).alias("low"), F.max(LABEL).alias("high")).collect()}
+    rows = []
+    for tested in sorted(of_year)[1:]:
+        before = [r for y, r in of_year.items() if y < tested]
+        n = sum(r["n"] for r in before)
+        mean = sum(r["total"] for r in before) / n
+        test = dated.filter(F.col("_year") == tested)
+        if min(r["low"] for r in before) == max(r["high"] for r in before):
+            predicted = test.withColumn("prediction", F.lit(mean))
+        else:
+            earlier = dated.filter(F.col("_year") < tested)
+            fitted, _ = fit_tweedie(sample_weights(earlier))
+            seen = earlier.agg(*[f(filled(c)).alias(f"{f.__name__}_{c}") for c in numbers for f in (F.min, F.max)]).first()
+            within = {c: F.greatest(F.lit(seen[f"min_{c}"]), F.least(F.lit(seen[f"max_{c}"]), filled(c))) for c in numbers}
+            predicted = score(fitted, test.withColumns(within))
+        mae = predicted.agg(F.avg(F.abs(label - mean)), F.avg(F.abs(label - F.col("prediction")))).first()
+        rows.append((tested, n, of_year[tested]["n"], *mae))
+    return training.sparkSession.createDataFrame(rows, "ANO int, rows_train bigint, rows_test bigint, mae_mean double, mae_model double")
+
+
 def sample_rows(df: DataFrame, k: int, seed: int = SEED, key: list[str] = KEY) -> DataFrame:
     """Exactly min(k, n) rows, uniform and reproducible: the k smallest seeded hashes of the row key.
 

@@ -489,6 +489,10 @@ def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     return _keep(spark, model.regression_metrics(train_risk_model(spark, root)), "audit_training", audit=True)
 
 
+def backtest_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return model.backtest_by_year(Lake.open(spark, root).training)
+
+
 def score_rows(spark: SparkSession, root: str) -> DataFrame:
     t = trained(spark, root)
     loaded, _ = model.load_model(spark, t.path)

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# A hundred files of 4 MB make one.
+COMPACT_BYTES = 400_000_000
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -139,15 +143,19 @@ def export_if_absent(df: DataFrame, target: str) -> tuple[bool, int]:
     return True, spark.read.parquet(target).count()
 
 
-def compact_files(spark: SparkSession, source: str, target: str, files_per_output: int = 100,
+def compact_files(spark: SparkSession, source: str, target: str, file_bytes: int = COMPACT_BYTES,
                   retype=None) -> DataFrame:
-    """Merge many small files into ceil(n / files_per_output) zstd files in a new folder; inputs stay."""
+    """Merge many small files into few zstd files of about ``file_bytes`` in a new folder; inputs stay.
+
+    Rows are dealt evenly, so files are alike however sizes differ, and every core reads.
+    """
     files = list_data_files(spark, source)
-    n_out = max(1, -(-len(files) // files_per_output))
+    fs, p = _fs(spark, source)
+    n_out = max(1, -(-fs.getContentSummary(p).getLength() // file_bytes)) if files else 1
     df = spark.read.option("mergeSchema", "true").parquet(*files) if files else None
     if df is None:
         raise ValueError(f"no input files under {source}")
     if retype is not None:
         df = retype(df)
-    df.coalesce(n_out).write.mode("errorifexists").option("compression", "zstd").parquet(target)
+    df.repartition(n_out).write.mode("errorifexists").option("compression", "zstd").parquet(target)
     return spark.read.parquet(target)

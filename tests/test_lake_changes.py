@@ -77,6 +77,19 @@ def test_catalog_tables_are_read_anew(spark, tmp_path):
     assert rates() == {"1": (2, 40.0), "2": (1, 20.0), None: (0, None)}
 
 
+def test_compaction_makes_files_alike(spark, tmp_path):
+    source, target = str(tmp_path / "small"), str(tmp_path / "large")
+    # Made-up files, one of them ten times as large as the others.
+    for k in range(30):
+        spark.range(k * 10_000, k * 10_000 + (10_000 if k == 7 else 1_000)).selectExpr("id", "uuid() AS text").coalesce(1).write.mode("append").parquet(source)
+    before = sorted(os.listdir(source))
+    total = sum(os.path.getsize(f"{source}/{f}") for f in before)
+    merged = lakeio.compact_files(spark, source, target, file_bytes=total // 4 + 1)
+    sizes = [os.path.getsize(f"{target}/{f}") for f in os.listdir(target) if f.startswith("part-")]
+    assert len(sizes) == 4 and max(sizes) < 1.2 * min(sizes) and sorted(os.listdir(source)) == before
+    assert merged.exceptAll(spark.read.parquet(source)).isEmpty() and merged.count() == 39_000
+
+
 def test_files_with_damaged_pages_are_listed_and_left_out(spark, tmp_path):
     folder = str(tmp_path / "layer")
     for k in range(2):
