@@ -48,6 +48,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies all stages to ``documents``. Documents without text are rejected by the first one.
+
+    Rows without doc_id go through all stages; of repeated rows the second stage keeps one.
+    """
     docs = table(spark, folder, "documents")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, folder), name)

@@ -195,7 +195,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 10, slack
 
 
 def without_matches(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """The rows of ``docs`` that contain no window of ``items``, unchanged."""
+    """The rows of ``docs`` that contain no window of ``items``, unchanged, repeated ones and those without text too."""
     exact = _searched(_keyed(docs), items, window)[2]
-    found = saved(exact.filter("n_hit > 0").select(F.col("text_key").alias("_text_key")), "contaminated_texts")
-    return docs.withColumn("_text_key", F.md5(_text())).join(small_side(found), "_text_key", "left_anti").select(docs.columns)
+    found = saved(exact.filter("n_hit > 0").select("text_key"), "contaminated_texts")
+    return docs.select(F.struct("*").alias("row"), F.md5(_text()).alias("text_key")).join(small_side(found), "text_key", "left_anti").select("row.*")

@@ -161,5 +161,6 @@ def redacted(docs: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
 
     start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts"))
     text = F.aggregate("_spans", start, step, lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(F.col("text"), done["end"] + 1, F.length("text"))))
-    marked = with_spans(docs.withColumn("_null", F.col("text").isNull()), fit_rows)
-    return marked.withColumn("text", F.when(~F.col("_null"), F.when(F.size("_spans") == 0, F.col("text")).otherwise(text))).select(docs.columns)
+    marked = with_spans(docs.select(F.struct("*").alias("row"), "text"), fit_rows)
+    new = F.when(F.col("row.text").isNotNull(), F.when(F.size("_spans") == 0, F.col("text")).otherwise(text))
+    return marked.select(*[new.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

@@ -72,7 +72,7 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame) -> Column:
 
     Without any trusted document every weight is 0.
     """
-    marked = docs.join(small_side(saved(trusted.select("doc_id").distinct().withColumn("target", F.lit(1)), "trusted")), "doc_id", "left")
+    marked = docs.select("doc_id", "text").join(small_side(saved(trusted.select("doc_id").distinct().withColumn("target", F.lit(1)), "trusted")), "doc_id", "left")
     counts = (marked.withColumn("words", words_of(F.col("text")))
               .select(F.coalesce("target", F.lit(0)).alias("target"), F.explode(ngram_buckets(F.col("words"))).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("target").alias("target")))
@@ -121,6 +121,6 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, threshold: float = THRESH
 
 
 def accepted(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, unchanged."""
+    """The rows of ``docs`` that the rules keep, unchanged, repeated ones too; a null or empty text is never kept."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return docs.filter(verdict(text, ngram_weights(docs, trusted), threshold)["kept"])

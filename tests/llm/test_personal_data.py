@@ -41,3 +41,12 @@ def test_threshold_counts_proposals_beyond_the_fitted_ones(spark):
     least = rows.select(order.alias("order")).orderBy("order").limit(600).agg(F.max("order")).first()[0]
     rows = rows.withColumn("known", F.when(order <= least, F.col("length")).otherwise(0)).withColumns({name: F.lit(0) for name in FEATURES if name != "length"})
     assert added_spans(rows, fit_rows=300) is None
+
+
+def test_counts_by_kind(spark, tmp_path):
+    from riskmesh.llm.queries import personal_data_found
+    # Made-up addresses and numbers.
+    texts = {1: "me@example.org you@example.org 10.0.0.1", 2: "call +1 202 555 0143 or 4111 1111 1111 1111", 3: None}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in personal_data_found(spark, str(tmp_path)).collect()}
+    assert got == {1: (2, 1, 0, 0), 2: (0, 0, 1, 1), 3: (0, 0, 0, 0)}
