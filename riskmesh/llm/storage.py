@@ -12,10 +12,10 @@ from riskmesh.session import work_folder
 BROADCAST_ROWS = 1_000_000
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, **options: str) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back: its lineage ends there."""
     path = work_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

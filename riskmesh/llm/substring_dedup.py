@@ -1,9 +1,10 @@
 """Passages that occur more than once in a corpus, with their true edges.
 
-Seeds are runs of bytes whose hash is the least among their neighbours, so equal passages have equal
-seeds wherever they stand. A passage of the least length holds at least one, and its seeds touch. Seeds
-that occur again make up a passage; beyond its outer ones, the text next to them is compared with that
-at their other places, sorted, so that each meets the one it has most in common with.
+A gear hash rolls over each text, and the text is cut where the hash is least among its neighbours. Equal
+passages are so cut into equal chunks wherever they stand and whatever was inserted before them, and one of
+the least length holds a whole chunk. Chunks whose digest occurs again make up a passage; beyond its outer
+ones, the text next to them is compared with that at their other places, sorted, so that each meets the one
+it has most in common with.
 """
 
 from __future__ import annotations
@@ -12,16 +13,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmesh.llm.storage import saved, small_side
 from riskmesh.llm.words import mixed, span_hashes, text_slices
 
 LEAST_PASSAGE = 100
-_SEED = "start:int,digest:bigint,again:boolean,first_doc_id:bigint,copies:bigint"
+# Each byte moves the gear hash on by 4 of its 64 bits, so it knows the last 16 bytes.
+GEAR_BITS, GEAR_BYTES = 4, 16
+_GEAR = np.random.default_rng(20250117).integers(0, 2**64 - 1, 256, np.uint64)
+_PLACE = "doc_id:bigint,start:int,end:int"
 _MARK = "start:int,end:int,again:boolean,first_doc_id:bigint,copies:bigint"
-_SIDE = "seed:bigint,key:bigint,context:binary,again:boolean,edge:int"
+_SIDE = "chunk:bigint,key:bigint,context:binary,again:boolean,edge:int,gap:int"
 
 
 def _sliding(best: np.ufunc, x: np.ndarray, n: int) -> np.ndarray:
@@ -33,64 +37,99 @@ def _sliding(best: np.ufunc, x: np.ndarray, n: int) -> np.ndarray:
     return x
 
 
-def seeds(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(start, hash) of each run of ``size`` bytes whose hash is the least of ``size`` consecutive ones."""
-    start = np.arange(max(0, len(data) - size + 1))
-    hashes = span_hashes(data, start, start + size)
-    whole = np.searchsorted(offsets, start, "right") == np.searchsorted(offsets, start + size, "left")
-    none = np.uint64(2**64 - 1)
-    hashes[~whole] = none
-    around = np.full(size - 1, none)
-    least = _sliding(np.minimum, np.concatenate([around, hashes, around]), size)
-    chosen = np.flatnonzero(whole & (_sliding(np.maximum, least, size) == hashes)) if len(start) else start
-    return chosen, hashes[chosen]
+def gear_hashes(data: np.ndarray) -> np.ndarray:
+    """The rolling hash after each byte: the one before, shifted, plus the byte's own number."""
+    hashes, known = _GEAR[data], 1
+    while known < GEAR_BYTES:
+        hashes[known:] += hashes[:-known] << np.uint64(GEAR_BITS * known)
+        known *= 2
+    return mixed(hashes)
 
 
-def _seeds(size: int):
+def chunks(data: np.ndarray, offsets: np.ndarray, near: int) -> tuple[np.ndarray, np.ndarray]:
+    """(start, end) of the chunks between cuts, where the gear hash is the least of ``near`` consecutive ones.
+
+    A chunk begins with the bytes that its first cut depends on, so neighbouring chunks overlap by these.
+    """
+    hashes, none = gear_hashes(data), np.uint64(2**64 - 1)
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    known = np.arange(len(data)) - offsets[text] >= GEAR_BYTES - 1
+    hashes[~known] = none
+    around = np.full(near - 1, none)
+    least = _sliding(np.minimum, np.concatenate([around, hashes, around]), near)
+    cuts = np.flatnonzero(known & (_sliding(np.maximum, least, near) == hashes)) if len(data) else np.arange(0)
+    within = text[cuts[1:]] == text[cuts[:-1]]
+    return cuts[:-1][within] - GEAR_BYTES + 1, cuts[1:][within] + 1
+
+
+def _chunks(near: int):
+    """The chunks of a batch, one row for each digest: its first place, and any others as a list.
+
+    So a passage that fills the corpus has a row for each batch, not for each document.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            starts, digests = [], []
-            for _, data, offsets in text_slices(batch["text"]):
-                start, digest = seeds(data, offsets, size)
-                at = np.searchsorted(start, offsets)
-                starts += [(start[a:b] - o).astype(np.int32) for a, b, o in zip(at[:-1], at[1:], offsets[:-1], strict=True)]
-                digests += [digest[a:b].view(np.int64) for a, b in zip(at[:-1], at[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_id"], pa.array(starts, pa.list_(pa.int32())), pa.array(digests, pa.list_(pa.int64()))],
-                                             ["doc_id", "text_id", "starts", "digests"])
+            doc_ids, parts = batch["doc_id"].to_numpy(), []
+            for row, data, offsets in text_slices(batch["text"]):
+                start, end = chunks(data, offsets, near)
+                text = np.searchsorted(offsets, start, "right") - 1
+                parts.append((span_hashes(data, start, end).view(np.int64), doc_ids[row + text], start - offsets[text], end - offsets[text]))
+            if not parts:
+                continue
+            digest, doc_id, start, end = [np.concatenate(p) for p in zip(*parts, strict=True)]
+            order = np.lexsort((start, doc_id, digest))
+            digest, doc_id, start, end = digest[order], doc_id[order], start[order].astype(np.int32), end[order].astype(np.int32)
+            new = np.diff(digest, prepend=~digest[:1]) != 0
+            first, rest = np.flatnonzero(new), np.flatnonzero(~new)
+            bounds = np.searchsorted(rest, np.append(first, len(digest))).astype(np.int32)
+            others = pa.ListArray.from_arrays(pa.array(bounds), pa.StructArray.from_arrays([pa.array(c[rest]) for c in (doc_id, start, end)], ["doc_id", "start", "end"]),
+                                              mask=pa.array(np.diff(bounds) == 0))
+            yield pa.RecordBatch.from_arrays([*[pa.array(c[first]) for c in (digest, doc_id, start, end)], others], ["digest", "doc_id", "start", "end", "others"])
     return run
 
 
-def _marked(size: int):
-    """Turns the places of seeds into code points, and adds the text on both sides of each.
+def _marked(near: int):
+    """Turns the places of chunks into code points, and adds the text on both sides of each.
 
-    edge is twice the number of the seed, plus 1 for the side after it, and -1 where another seed touches it.
+    edge is where chunks that touch begin, as twice the number of the first, or end, as twice that of the last plus 1.
+    All chunks near an edge tell how far the passage reaches, as a copy may end between the cuts of others; gap is
+    how many code points there are from a chunk to the edge. Chunks farther inside have edge -1.
+    Rows with the same doc_id get each other's chunks; those that a text doesn't have are left out.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bounds = np.concatenate([[0], np.cumsum(batch["seeds"].value_lengths().to_numpy(zero_copy_only=False))])
-            flat = batch["seeds"].flatten()
+            bounds = np.concatenate([[0], np.cumsum(batch["chunks"].value_lengths().to_numpy(zero_copy_only=False))])
+            flat = batch["chunks"].flatten()
             for row, data, offsets in text_slices(batch["text"]):
                 rows = len(offsets) - 1
                 own = bounds[row:row + rows + 1]
                 part = flat.slice(own[0], own[-1] - own[0])
                 text = np.repeat(np.arange(rows), np.diff(own))
-                start = part.field(0).to_numpy() + offsets[text]
-                end, digest = start + size, part.field(1).to_numpy().view(np.uint64)
+                start, end = [part.field(i).to_numpy() + offsets[text] for i in (0, 1)]
+                digest, inside = part.field(2).to_numpy().view(np.uint64), end <= offsets[text + 1]
+                own_chunk = inside & (span_hashes(data, np.where(inside, start, 0), np.where(inside, end, 0)) == digest)
+                text, start, end, digest, part = text[own_chunk], start[own_chunk], end[own_chunk], digest[own_chunk], part.filter(pa.array(own_chunk))
+                if not len(text):
+                    continue
+                own = np.searchsorted(text, np.arange(rows + 1))
                 chars = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])
                 apart = np.concatenate([[True], (text[1:] != text[:-1]) | (start[1:] > end[:-1]), [True]])
-                number = 2 * (np.arange(len(text)) - (own[:-1] - own[0])[text])
+                run, ends = np.cumsum(apart[:-1]) - 1, np.flatnonzero(apart)
+                outer = ends[run], ends[run + 1] - 1
                 raw, sides = data.tobytes(), []
                 for after in (0, 1):
-                    a, b = (end, np.minimum(end + size, offsets[text + 1])) if after else (np.maximum(start - size, offsets[text]), start)
-                    seed = mixed(digest + np.uint64(after))
+                    a, b = (end, np.minimum(end + near, offsets[text + 1])) if after else (np.maximum(start - near, offsets[text]), start)
+                    chunk = mixed(digest + np.uint64(after))
                     context = [raw[i:j][::1 if after else -1] for i, j in zip(a.tolist(), b.tolist(), strict=True)]
-                    edge = np.where(apart[after:len(text) + after], number + after, -1)
-                    sides.append([pa.array(seed.view(np.int64)), pa.array(mixed(seed ^ span_hashes(data, a, b)).view(np.int64)), pa.array(context, pa.binary()), part.field(2), pa.array(edge, pa.int32())])
-                sides = pa.StructArray.from_arrays([pa.concat_arrays(c) for c in zip(*sides, strict=True)], ["seed", "key", "context", "again", "edge"])
+                    inner, border = (end, end[outer[1]]) if after else (start, start[outer[0]])
+                    edge = np.where(abs(border - inner) < near, 2 * (outer[after] - own[text]) + after, -1)
+                    gap = abs(chars[border] - chars[inner])
+                    sides.append([pa.array(chunk.view(np.int64)), pa.array(mixed(chunk ^ span_hashes(data, a, b)).view(np.int64)), pa.array(context, pa.binary()), part.field(3), pa.array(edge, pa.int32()), pa.array(gap, pa.int32())])
+                sides = pa.StructArray.from_arrays([pa.concat_arrays(c) for c in zip(*sides, strict=True)], ["chunk", "key", "context", "again", "edge", "gap"])
                 sides = sides.take(pa.array(np.arange(2 * len(text)).reshape(2, -1).T.ravel()))
                 places = [pa.array((chars[at] - chars[offsets[text]]).astype(np.int32)) for at in (start, end)]
-                marks = pa.StructArray.from_arrays([*places, *[part.field(i) for i in (2, 3, 4)]], ["start", "end", "again", "first_doc_id", "copies"])
-                lists = [pa.ListArray.from_arrays(pa.array((n * (own - own[0])).astype(np.int32)), x) for n, x in ((1, marks), (2, sides))]
+                marks = pa.StructArray.from_arrays([*places, *[part.field(i) for i in (3, 4, 5)]], ["start", "end", "again", "first_doc_id", "copies"])
+                lists = [pa.ListArray.from_arrays(pa.array((n * own).astype(np.int32)), x) for n, x in ((1, marks), (2, sides))]
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, rows), batch["text_id"].slice(row, rows), *lists], ["doc_id", "text_id", "marks", "sides"])
     return run
 
@@ -102,30 +141,30 @@ def _shared(a: bytes, b: bytes) -> int:
 
 
 def _chars(context: bytes, n: int, side: int) -> int:
-    """Code points in the first ``n`` bytes; after a seed, one that isn't whole doesn't count."""
+    """Code points in the first ``n`` bytes; after a chunk, one that isn't whole doesn't count."""
     return sum(c & 0xC0 != 0x80 for c in context[:n]) - (side and n < len(context) and context[n] & 0xC0 == 0x80)
 
 
 def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What each context has in common with any other of its seed, and with that of the first copy.
+    """What each context has in common with any other of its chunk, and with that of the first copy.
 
     Contexts come sorted, so the most similar one is next to each; the first copy's comes once more before all others.
     """
-    def row(seed: int, key: int, context: bytes, side: int, most: int, first: int) -> tuple[int, int, int]:
+    def row(chunk: int, key: int, context: bytes, side: int, most: int, first: int) -> tuple[int, int, int]:
         return key, _chars(context, max(most, first), side), _chars(context, first, side)
 
     last, head, done = None, (None, b""), []
     for batch in batches:
-        for seed, key, context, side, copies, rank in zip(*[batch[c].to_pylist() for c in ("seed", "key", "context", "side", "copies", "rank")], strict=True):
+        for chunk, key, context, side, copies, rank in zip(*[batch[c].to_pylist() for c in ("chunk", "key", "context", "side", "copies", "rank")], strict=True):
             if rank == 0:
-                head = seed, context
+                head = chunk, context
                 continue
-            shared = _shared(context, last[2]) if last and last[0] == seed else 0
+            shared = _shared(context, last[2]) if last and last[0] == chunk else 0
             if last:
                 done.append(row(*last[:4], max(last[4], shared), last[5]))
             # The first copy has no earlier one; all that it shares is its own.
-            first = _shared(context, head[1]) if head[0] == seed and (copies > 1 or context != head[1]) else 0
-            last = seed, key, context, side, len(context) if copies > 1 else shared, first
+            first = _shared(context, head[1]) if head[0] == chunk and (copies > 1 or context != head[1]) else 0
+            last = chunk, key, context, side, len(context) if copies > 1 else shared, first
         if done:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*done, strict=True)], ["key", "common", "common_first"])
             done = []
@@ -136,8 +175,8 @@ def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _pieces(runs: list[tuple]) -> list[list]:
     """[start, end, first_doc_id, copies, again] of the parts of a passage that are first copies or not.
 
-    ``runs`` are seeds that touch, and how far they reach: (seeds, start, end, and both as the first copy has them).
-    Text that a first copy's seed covers stays with it, as does text which the first copy of a later seed lacks.
+    ``runs`` are chunks that touch, and how far they reach: (chunks, start, end, and both as the first copy has them).
+    Text that a first copy's chunk covers stays with it, as does text which the first copy of a later chunk lacks.
     """
     parts = []
     for marks, low, high, first_low, first_high in runs:
@@ -166,8 +205,8 @@ def _passages(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, edges, seeds_found in zip(batch["doc_id"].to_pylist(), batch["edges"].to_pylist(), batch["marks"], strict=True):
-                marks = [seeds_found.values.field(i).to_numpy(zero_copy_only=False) for i in range(5)]
+            for doc_id, edges, chunks_found in zip(batch["doc_id"].to_pylist(), batch["edges"].to_pylist(), batch["marks"], strict=True):
+                marks = [chunks_found.values.field(i).to_numpy(zero_copy_only=False) for i in range(5)]
                 reach = {e["edge"]: (e["common"], e["common_first"]) for e in edges}
                 passages, bounds = [], sorted(reach)
                 for a, b in zip(bounds[::2], bounds[1::2], strict=True):
@@ -196,24 +235,31 @@ def repeated_passages(docs: DataFrame, least_chars: int = LEAST_PASSAGE) -> Data
     shorter than ``least_chars`` have no row, nor do null or empty texts and rows without doc_id. A
     repeated row repeats its whole text. Other columns are ignored.
     """
-    # Among as many places as a seed has bytes one is chosen, so 2 * size - 1 bytes always hold one.
-    size = (least_chars + 1) // 2
-    texts = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn("text_id", F.xxhash64("text"))
-    seeded = saved(texts.mapInArrow(_seeds(size), "doc_id long, text_id long, starts array<int>, digests array<long>"), "seeds")
-    places = seeded.select("doc_id", "text_id", F.explode(F.arrays_zip("starts", "digests")).alias("s")).select("doc_id", "text_id", F.col("s.starts").alias("start"), F.col("s.digests").alias("digest"))
-    several = saved(places.groupBy("digest").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first")).filter("copies > 1"), "repeated_seeds")
-    again = F.struct("doc_id", "start") != F.col("first")
-    found = places.join(several, "digest").groupBy("doc_id", "text_id").agg(F.sort_array(F.collect_set(F.struct(
-        "start", "digest", again.alias("again"), F.col("first.doc_id").alias("first_doc_id"), "copies"))).alias("seeds"))
-    marked = saved(texts.join(found, ["doc_id", "text_id"]).mapInArrow(_marked(size), f"doc_id long, text_id long, marks array<struct<{_MARK}>>, sides array<struct<{_SIDE}>>"), "marked_seeds")
+    if least_chars < GEAR_BYTES + 1:
+        raise ValueError(f"a passage needs more than {GEAR_BYTES} characters")
+    # The least hash of the first places that know 16 bytes of a passage is a cut, and as many further on is the next.
+    near = (least_chars - GEAR_BYTES + 1) // 2
+    texts = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    same = Window.partitionBy("digest")
+    repeated = (texts.mapInArrow(_chunks(near), f"digest long, doc_id long, start int, end int, others array<struct<{_PLACE}>>")
+                .withColumns({"copies": F.sum(F.when(F.col("others").isNull(), 1).otherwise(1 + F.size("others"))).over(same), "first": F.min(F.struct("doc_id", "start")).over(same)})
+                .filter("copies > 1"))
+    places = repeated.select("digest", "copies", "first", F.explode(F.concat(F.array(F.struct("doc_id", "start", "end")), F.coalesce("others", F.array().cast(f"array<struct<{_PLACE}>>")))).alias("place"))
+    again = F.struct("place.doc_id", "place.start") != F.col("first")
+    found = places.groupBy("place.doc_id").agg(F.sort_array(F.collect_set(F.struct(
+        "place.start", "place.end", "digest", again.alias("again"), F.col("first.doc_id").alias("first_doc_id"), "copies"))).alias("chunks"))
+    marked = saved(texts.withColumn("text_id", F.xxhash64("text")).join(found, "doc_id")
+                   .mapInArrow(_marked(near), f"doc_id long, text_id long, marks array<struct<{_MARK}>>, sides array<struct<{_SIDE}>>"), "marked_chunks", compression="zstd")
 
     sides = marked.select("doc_id", "text_id", F.posexplode("sides").alias("i", "s")).select("doc_id", "text_id", (F.col("i") % 2).alias("side"), "s.*")
     edges = sides.filter("edge >= 0")
-    open_seeds = small_side(saved(edges.select("seed").distinct(), "open_seeds"))
-    contexts = (sides.join(open_seeds, "seed", "left_semi").groupBy("seed", "key", "context", "side").agg(F.count("*").alias("copies"), F.min("again").alias("later"))
+    open_chunks = small_side(saved(edges.select("chunk").distinct(), "open_chunks"))
+    contexts = (sides.join(open_chunks, "chunk", "left_semi").groupBy("chunk", "key", "context", "side").agg(F.count("*").alias("copies"), F.min("again").alias("later"))
                 .withColumn("rank", F.explode(F.when(F.col("later"), F.array(F.lit(1))).otherwise(F.array(F.lit(0), F.lit(1))))))
-    # Contexts that begin differently have nothing in common, so a frequent seed's can be spread.
-    common = saved(contexts.repartition("seed", F.substring("context", 1, 1)).sortWithinPartitions("seed", "rank", "context").mapInArrow(_common, "key long, common long, common_first long"), "common_text")
-    reach = edges.join(common, "key").groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("edge", "common", "common_first")).alias("edges"))
+    # Contexts that begin differently have nothing in common, so a frequent chunk's can be spread.
+    common = saved(contexts.repartition("chunk", F.substring("context", 1, 1)).sortWithinPartitions("chunk", "rank", "context").mapInArrow(_common, "key long, common long, common_first long"), "common_text")
+    beyond = [F.greatest(F.lit(0), F.max(F.col(c) - F.col("gap"))).alias(c) for c in ("common", "common_first")]
+    reach = (edges.join(common, "key").groupBy("doc_id", "text_id", "edge").agg(*beyond)
+             .groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("edge", "common", "common_first")).alias("edges")))
     return (marked.select("doc_id", "text_id", "marks").dropDuplicates(["doc_id", "text_id"]).join(reach, ["doc_id", "text_id"]).select("doc_id", "marks", "edges")
             .mapInArrow(_passages(least_chars), "doc_id long, start long, end long, first_doc_id long, n_copies long, kept boolean"))

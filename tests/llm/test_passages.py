@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 from riskmesh.llm.licences import licence_notices
 from riskmesh.llm.substring_dedup import repeated_passages
@@ -46,6 +47,35 @@ def test_first_copy_with_a_part_known_before_is_found(documents):
     assert not any(r.kept for r in rows if r.doc_id == 3 and r.end - r.start > 100)
 
 
+def test_covered_text_equals_brute_force(documents):
+    """Copies of a few passages, short ones among them, with letters changed, inserted and left out."""
+    rng = random.Random(11)
+    pool = [prose(rng, 80)[:rng.randrange(60, 400)] for _ in range(12)]
+    texts = {}
+    for i in range(60):
+        parts = []
+        for passage in rng.choices(pool, k=rng.randrange(4)):
+            at = rng.randrange(len(passage))
+            parts += [prose(rng, rng.randrange(2, 30)), rng.choice([passage, passage[:at] + "#%d#" % i + passage[at:], passage[:at] + "<%d>" % i + passage[at + 5:]])]
+        texts[i] = f"[{i}]".join(parts)
+
+    def repeated(n):
+        windows = Counter(t[k:k + n] for t in texts.values() for k in range(len(t) - n + 1))
+        return {(i, c) for i, t in texts.items() for k in range(len(t) - n + 1) if windows[t[k:k + n]] > 1 for c in range(k, k + n)}
+
+    rows = repeated_passages(documents(texts)).collect()
+    covered = {(r.doc_id, c) for r in rows for c in range(r.start, r.end)}
+    # Stretches that touch make one passage, though each may be shared with another document.
+    assert repeated(100) and repeated(100) <= covered <= repeated(17)
+
+
+def test_rows_of_one_name_keep_their_own_passages(documents):
+    rng = random.Random(12)
+    passage = prose(rng, 40)
+    rows = repeated_passages(documents([(1, passage), (1, prose(rng, 90)), (1, None), (2, "X" + passage)])).collect()
+    assert {(r.doc_id, r.start, r.end, r.kept) for r in rows} == {(1, 0, len(passage), True), (2, 1, len(passage) + 1, False)}
+
+
 def test_odd_rows_have_only_repeats_of_their_own(odd_documents):
     assert {r.doc_id for r in repeated_passages(odd_documents).collect()} <= {6}
     assert licence_notices(odd_documents).count() == 0
