@@ -23,7 +23,7 @@ LEAST_PASSAGE = 100
 # Each byte moves the gear hash on by 4 of its 64 bits, so it knows the last 16 bytes.
 GEAR_BITS, GEAR_BYTES = 4, 16
 _GEAR = np.random.default_rng(20250117).integers(0, 2**64 - 1, 256, np.uint64)
-_PLACE = "doc_id:bigint,start:int,end:int"
+_PLACE = "doc_id:bigint,start:int,length:int"
 _MARK = "start:int,end:int,again:boolean,first_doc_id:bigint,copies:bigint"
 _SIDE = "chunk:bigint,key:bigint,context:binary,again:boolean,edge:int,gap:int"
 
@@ -65,7 +65,8 @@ def chunks(data: np.ndarray, offsets: np.ndarray, near: int) -> tuple[np.ndarray
 def _chunks(near: int):
     """The chunks of a batch, one row for each digest: its first place, and any others as a list.
 
-    So a passage that fills the corpus has a row for each batch, not for each document.
+    So a passage that fills the corpus has a row for each batch, not for each document. Rows keep the order of the
+    text, and their columns put digest and length together: that makes them small when they are shuffled.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,25 +74,27 @@ def _chunks(near: int):
             for row, data, offsets in text_slices(batch["text"]):
                 start, end = chunks(data, offsets, near)
                 text = np.searchsorted(offsets, start, "right") - 1
-                parts.append((span_hashes(data, start, end).view(np.int64), doc_ids[row + text], start - offsets[text], end - offsets[text]))
+                parts.append((span_hashes(data, start, end).view(np.int64), doc_ids[row + text], start - offsets[text], end - start))
             if not parts:
                 continue
-            digest, doc_id, start, end = [np.concatenate(p) for p in zip(*parts, strict=True)]
+            digest, doc_id, start, length = [np.concatenate(p) for p in zip(*parts, strict=True)]
             order = np.lexsort((start, doc_id, digest))
-            digest, doc_id, start, end = digest[order], doc_id[order], start[order].astype(np.int32), end[order].astype(np.int32)
+            digest, doc_id, start, length = digest[order], doc_id[order], start[order].astype(np.int32), length[order].astype(np.int32)
             new = np.diff(digest, prepend=~digest[:1]) != 0
             first, rest = np.flatnonzero(new), np.flatnonzero(~new)
             bounds = np.searchsorted(rest, np.append(first, len(digest))).astype(np.int32)
-            others = pa.ListArray.from_arrays(pa.array(bounds), pa.StructArray.from_arrays([pa.array(c[rest]) for c in (doc_id, start, end)], ["doc_id", "start", "end"]),
+            others = pa.ListArray.from_arrays(pa.array(bounds), pa.StructArray.from_arrays([pa.array(c[rest]) for c in (doc_id, start, length)], ["doc_id", "start", "length"]),
                                               mask=pa.array(np.diff(bounds) == 0))
-            yield pa.RecordBatch.from_arrays([*[pa.array(c[first]) for c in (digest, doc_id, start, end)], others], ["digest", "doc_id", "start", "end", "others"])
+            found = pa.RecordBatch.from_arrays([*[pa.array(c[first]) for c in (doc_id, start, digest, length)], others], ["doc_id", "start", "digest", "length", "others"])
+            yield found.take(pa.array(np.argsort(order[first])))
     return run
 
 
 def _marked(near: int):
-    """Turns the places of chunks into code points, and adds the text on both sides of each.
+    """The parts that chunks make up, in code points, and the text on both sides of each chunk.
 
-    edge is where chunks that touch begin, as twice the number of the first, or end, as twice that of the last plus 1.
+    Chunks that touch make one part if all are first copies or none is. edge is where touching parts begin, as
+    twice the number of the first, or end, as twice that of the last plus 1.
     All chunks near an edge tell how far the passage reaches, as a copy may end between the cuts of others; gap is
     how many code points there are from a chunk to the edge. Chunks farther inside have edge -1.
     Rows with the same doc_id get each other's chunks; those that a text doesn't have are left out.
@@ -105,31 +108,37 @@ def _marked(near: int):
                 own = bounds[row:row + rows + 1]
                 part = flat.slice(own[0], own[-1] - own[0])
                 text = np.repeat(np.arange(rows), np.diff(own))
-                start, end = [part.field(i).to_numpy() + offsets[text] for i in (0, 1)]
-                digest, inside = part.field(2).to_numpy().view(np.uint64), end <= offsets[text + 1]
+                start = part.field(0).to_numpy() + offsets[text]
+                end = start + part.field(2).to_numpy()
+                digest, inside = part.field(1).to_numpy().view(np.uint64), end <= offsets[text + 1]
                 own_chunk = inside & (span_hashes(data, np.where(inside, start, 0), np.where(inside, end, 0)) == digest)
                 text, start, end, digest, part = text[own_chunk], start[own_chunk], end[own_chunk], digest[own_chunk], part.filter(pa.array(own_chunk))
                 if not len(text):
                     continue
-                own = np.searchsorted(text, np.arange(rows + 1))
+                of_row = np.searchsorted(text, np.arange(rows + 1))
                 chars = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])
                 apart = np.concatenate([[True], (text[1:] != text[:-1]) | (start[1:] > end[:-1]), [True]])
-                run, ends = np.cumsum(apart[:-1]) - 1, np.flatnonzero(apart)
-                outer = ends[run], ends[run + 1] - 1
+                group, ends = np.cumsum(apart[:-1]) - 1, np.flatnonzero(apart)
+                outer = ends[group], ends[group + 1] - 1
+                again, first, copies = [part.field(i).to_numpy(zero_copy_only=False) for i in (5, 3, 4)]
+                new = np.flatnonzero(apart[:-1] | (np.diff(again, prepend=again[:1])))
+                number = np.searchsorted(new, np.arange(len(text)), "right") - 1
+                own = np.searchsorted(text[new], np.arange(rows + 1))
                 raw, sides = data.tobytes(), []
                 for after in (0, 1):
                     a, b = (end, np.minimum(end + near, offsets[text + 1])) if after else (np.maximum(start - near, offsets[text]), start)
                     chunk = mixed(digest + np.uint64(after))
                     context = [raw[i:j][::1 if after else -1] for i, j in zip(a.tolist(), b.tolist(), strict=True)]
                     inner, border = (end, end[outer[1]]) if after else (start, start[outer[0]])
-                    edge = np.where(abs(border - inner) < near, 2 * (outer[after] - own[text]) + after, -1)
+                    edge = np.where(abs(border - inner) < near, 2 * (number[outer[after]] - own[text]) + after, -1)
                     gap = abs(chars[border] - chars[inner])
-                    sides.append([pa.array(chunk.view(np.int64)), pa.array(mixed(chunk ^ span_hashes(data, a, b)).view(np.int64)), pa.array(context, pa.binary()), part.field(3), pa.array(edge, pa.int32()), pa.array(gap, pa.int32())])
+                    sides.append([pa.array(chunk.view(np.int64)), pa.array(mixed(chunk ^ span_hashes(data, a, b)).view(np.int64)), pa.array(context, pa.binary()), part.field(5), pa.array(edge, pa.int32()), pa.array(gap, pa.int32())])
                 sides = pa.StructArray.from_arrays([pa.concat_arrays(c) for c in zip(*sides, strict=True)], ["chunk", "key", "context", "again", "edge", "gap"])
                 sides = sides.take(pa.array(np.arange(2 * len(text)).reshape(2, -1).T.ravel()))
-                places = [pa.array((chars[at] - chars[offsets[text]]).astype(np.int32)) for at in (start, end)]
-                marks = pa.StructArray.from_arrays([*places, *[part.field(i) for i in (3, 4, 5)]], ["start", "end", "again", "first_doc_id", "copies"])
-                lists = [pa.ListArray.from_arrays(pa.array((n * own).astype(np.int32)), x) for n, x in ((1, marks), (2, sides))]
+                places = [(chars[at] - chars[offsets[text[new]]]).astype(np.int32) for at in (start[new], end[np.append(new[1:], len(text)) - 1])]
+                marks = pa.StructArray.from_arrays([pa.array(c) for c in (*places, again[new], np.minimum.reduceat(first, new), np.maximum.reduceat(copies, new))],
+                                                   ["start", "end", "again", "first_doc_id", "copies"])
+                lists = [pa.ListArray.from_arrays(pa.array(x.astype(np.int32)), y) for x, y in ((own, marks), (2 * of_row, sides))]
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, rows), batch["text_id"].slice(row, rows), *lists], ["doc_id", "text_id", "marks", "sides"])
     return run
 
@@ -241,13 +250,13 @@ def repeated_passages(docs: DataFrame, least_chars: int = LEAST_PASSAGE) -> Data
     near = (least_chars - GEAR_BYTES + 1) // 2
     texts = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     same = Window.partitionBy("digest")
-    repeated = (texts.mapInArrow(_chunks(near), f"digest long, doc_id long, start int, end int, others array<struct<{_PLACE}>>")
+    repeated = (texts.mapInArrow(_chunks(near), f"doc_id long, start int, digest long, length int, others array<struct<{_PLACE}>>")
                 .withColumns({"copies": F.sum(F.when(F.col("others").isNull(), 1).otherwise(1 + F.size("others"))).over(same), "first": F.min(F.struct("doc_id", "start")).over(same)})
                 .filter("copies > 1"))
-    places = repeated.select("digest", "copies", "first", F.explode(F.concat(F.array(F.struct("doc_id", "start", "end")), F.coalesce("others", F.array().cast(f"array<struct<{_PLACE}>>")))).alias("place"))
+    places = repeated.select("digest", "copies", "first", F.explode(F.concat(F.array(F.struct("doc_id", "start", "length")), F.coalesce("others", F.array().cast(f"array<struct<{_PLACE}>>")))).alias("place"))
     again = F.struct("place.doc_id", "place.start") != F.col("first")
     found = places.groupBy("place.doc_id").agg(F.sort_array(F.collect_set(F.struct(
-        "place.start", "place.end", "digest", again.alias("again"), F.col("first.doc_id").alias("first_doc_id"), "copies"))).alias("chunks"))
+        "place.start", "digest", "place.length", F.col("first.doc_id").alias("first_doc_id"), "copies", again.alias("again")))).alias("chunks"))
     marked = saved(texts.withColumn("text_id", F.xxhash64("text")).join(found, "doc_id")
                    .mapInArrow(_marked(near), f"doc_id long, text_id long, marks array<struct<{_MARK}>>, sides array<struct<{_SIDE}>>"), "marked_chunks", compression="zstd")
 
