@@ -25,7 +25,7 @@ GEAR_BITS, GEAR_BYTES = 4, 16
 _GEAR = np.random.default_rng(20250117).integers(0, 2**64 - 1, 256, np.uint64)
 _PLACE = "doc_id:bigint,start:int,length:int"
 _MARK = "start:int,end:int,again:boolean,first_doc_id:bigint,copies:bigint"
-_SIDE = "chunk:bigint,key:bigint,context:binary,again:boolean,edge:int,gap:int"
+_SIDE = "chunk:bigint,context:binary,again:boolean,edge:int,gap:int"
 
 
 def _sliding(best: np.ufunc, x: np.ndarray, n: int) -> np.ndarray:
@@ -127,13 +127,12 @@ def _marked(near: int):
                 raw, sides = data.tobytes(), []
                 for after in (0, 1):
                     a, b = (end, np.minimum(end + near, offsets[text + 1])) if after else (np.maximum(start - near, offsets[text]), start)
-                    chunk = mixed(digest + np.uint64(after))
                     context = [raw[i:j][::1 if after else -1] for i, j in zip(a.tolist(), b.tolist(), strict=True)]
                     inner, border = (end, end[outer[1]]) if after else (start, start[outer[0]])
                     edge = np.where(abs(border - inner) < near, 2 * (number[outer[after]] - own[text]) + after, -1)
                     gap = abs(chars[border] - chars[inner])
-                    sides.append([pa.array(chunk.view(np.int64)), pa.array(mixed(chunk ^ span_hashes(data, a, b)).view(np.int64)), pa.array(context, pa.binary()), part.field(5), pa.array(edge, pa.int32()), pa.array(gap, pa.int32())])
-                sides = pa.StructArray.from_arrays([pa.concat_arrays(c) for c in zip(*sides, strict=True)], ["chunk", "key", "context", "again", "edge", "gap"])
+                    sides.append([pa.array(digest.view(np.int64)), pa.array(context, pa.binary()), part.field(5), pa.array(edge, pa.int32()), pa.array(gap, pa.int32())])
+                sides = pa.StructArray.from_arrays([pa.concat_arrays(c) for c in zip(*sides, strict=True)], ["chunk", "context", "again", "edge", "gap"])
                 sides = sides.take(pa.array(np.arange(2 * len(text)).reshape(2, -1).T.ravel()))
                 places = [(chars[at] - chars[offsets[text[new]]]).astype(np.int32) for at in (start[new], end[np.append(new[1:], len(text)) - 1])]
                 marks = pa.StructArray.from_arrays([pa.array(c) for c in (*places, again[new], np.minimum.reduceat(first, new), np.maximum.reduceat(copies, new))],
@@ -250,9 +249,10 @@ def repeated_passages(docs: DataFrame, least_chars: int = LEAST_PASSAGE) -> Data
     near = (least_chars - GEAR_BYTES + 1) // 2
     texts = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     same = Window.partitionBy("digest")
-    repeated = (texts.mapInArrow(_chunks(near), f"doc_id long, start int, digest long, length int, others array<struct<{_PLACE}>>")
+    # Saved, so that the shuffle of all chunks is over and its files can go before texts are moved.
+    repeated = saved(texts.mapInArrow(_chunks(near), f"doc_id long, start int, digest long, length int, others array<struct<{_PLACE}>>")
                 .withColumns({"copies": F.sum(F.when(F.col("others").isNull(), 1).otherwise(1 + F.size("others"))).over(same), "first": F.min(F.struct("doc_id", "start")).over(same)})
-                .filter("copies > 1"))
+                .filter("copies > 1"), "repeated_chunks", compression="zstd")
     places = repeated.select("digest", "copies", "first", F.explode(F.concat(F.array(F.struct("doc_id", "start", "length")), F.coalesce("others", F.array().cast(f"array<struct<{_PLACE}>>")))).alias("place"))
     again = F.struct("place.doc_id", "place.start") != F.col("first")
     found = places.groupBy("place.doc_id").agg(F.sort_array(F.collect_set(F.struct(
@@ -261,6 +261,8 @@ def repeated_passages(docs: DataFrame, least_chars: int = LEAST_PASSAGE) -> Data
                    .mapInArrow(_marked(near), f"doc_id long, text_id long, marks array<struct<{_MARK}>>, sides array<struct<{_SIDE}>>"), "marked_chunks", compression="zstd")
 
     sides = marked.select("doc_id", "text_id", F.posexplode("sides").alias("i", "s")).select("doc_id", "text_id", (F.col("i") % 2).alias("side"), "s.*")
+    # The text before a chunk and that after it are compared apart, so each side is a chunk of its own from here on.
+    sides = sides.withColumn("chunk", F.xxhash64("chunk", "side")).withColumn("key", F.xxhash64("chunk", "context"))
     edges = sides.filter("edge >= 0")
     open_chunks = small_side(saved(edges.select("chunk").distinct(), "open_chunks"))
     contexts = (sides.join(open_chunks, "chunk", "left_semi").groupBy("chunk", "key", "context", "side").agg(F.count("*").alias("copies"), F.min("again").alias("later"))
