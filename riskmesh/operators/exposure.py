@@ -66,6 +66,56 @@ def cell_severity(enriched: DataFrame, names: DataFrame, sectors: DataFrame) ->
         F.when(F.col("DENSIDADE") > 0, (F.col("INDICE_GRAVIDADE") + contagion) / F.col("DENSIDADE")).alias("PRESSAO_RISCO_LOCAL"))
 
 
+# --- incidents that follow each other ------------------------------------------------
+
+def incidents_by_day(incidents: DataFrame) -> DataFrame:
+    """(cell_long, day, n): different incidents of each cell and day; rows of one report there are one incident."""
+    reports = incidents.filter("DATAOCORRENCIA IS NOT NULL AND H3_INDEX IS NOT NULL").groupBy("H3_INDEX", "DATAOCORRENCIA", "NUM_BO").agg(F.count("*").alias("rows"))
+    n = F.when(F.col("NUM_BO").isNull(), F.col("rows")).otherwise(1)
+    return reports.groupBy(geo.cell_to_long(F.col("H3_INDEX")).alias("cell_long"), F.unix_date("DATAOCORRENCIA").alias("day")).agg(F.sum(n).alias("n"))
+
+
+def near_repeat(incidents: DataFrame, rings: int = 3, weeks: int = 13) -> DataFrame:
+    """How many pairs of incidents lie so many cells (steps) and whole weeks apart, and how many chance would give.
+
+    One row for each steps up to ``rings`` and each of the first ``weeks`` weeks. expected assumes that place and
+    time have nothing to do with each other; ratio is null if it is 0. Rows without a date take no part.
+
+    Incidents are summed by cell and day first, so the work depends on cells and days, not on how many incidents a
+    cell has. Each pair of cells is looked at from one side only.
+    """
+    span = 7 * weeks
+    by_day = incidents_by_day(incidents).checkpoint()
+    within = lambda n: n * (n - 1) / 2
+    steps = [(0, 0), *[s for s in neighbour_steps(rings) if s[0] > 0]]
+    to = lambda shifts: F.inline(F.array(*[F.struct(F.lit(step).cast("long").alias("step"), F.lit(ring).alias("steps"), F.lit(shift).cast("long").alias("shift"))
+                                           for step, ring in steps for shift in shifts if step or shift >= 0]))
+
+    # Days are kept in blocks as long as the longest time between a pair, which then lies in one block or the next.
+    blocks = by_day.groupBy("cell_long", F.floor(F.col("day") / span).alias("block")).agg(F.collect_list(F.struct("day", "n")).alias("days"))
+    sent = blocks.select("cell_long", "block", F.col("days").alias("own"), to((-1, 0, 1))).select(
+        (F.col("cell_long") + F.col("step")).alias("cell_long"), (F.col("block") + F.col("shift")).alias("block"), "steps", ((F.col("step") == 0) & (F.col("shift") == 0)).alias("same"), "own")
+    met = sent.join(blocks, ["cell_long", "block"]).select("steps", "same", "days", F.explode("own").alias("a")).select("steps", "same", "a", F.explode("days").alias("b"))
+    n = F.when(~F.col("same") | (F.col("a.day") < F.col("b.day")), F.col("a.n") * F.col("b.n")).when(F.col("a.day") == F.col("b.day"), within(F.col("a.n"))).otherwise(0)
+    apart = F.abs(F.col("a.day") - F.col("b.day"))
+    pairs = met.filter(apart < span).groupBy("steps", F.floor(apart / 7).cast("int").alias("weeks")).agg(F.sum(n.cast("long")).alias("pairs"))
+
+    cells = by_day.groupBy("cell_long").agg(F.sum("n").alias("n"))
+    beside = cells.select(F.col("n").alias("m"), "cell_long", to((0,))).select("m", "steps", (F.col("cell_long") + F.col("step")).alias("cell_long")).join(cells, "cell_long")
+    by_steps = beside.groupBy("steps").agg(F.sum(F.when(F.col("steps") == 0, within(F.col("n"))).otherwise(F.col("n") * F.col("m")).cast("double")).alias("of_steps"))
+    days = by_day.groupBy("day").agg(F.sum("n").alias("n"))
+    later = days.select(F.col("n").alias("m"), "day", F.explode(F.sequence(F.lit(0), F.lit(span - 1))).alias("apart")).select("m", "apart", (F.col("day") + F.col("apart")).alias("day")).join(days, "day")
+    by_weeks = later.groupBy(F.floor(F.col("apart") / 7).cast("int").alias("weeks")).agg(
+        F.sum(F.when(F.col("apart") == 0, within(F.col("n"))).otherwise(F.col("n") * F.col("m")).cast("double")).alias("of_weeks"))
+
+    total = days.agg(F.sum("n")).first()[0] or 0
+    rows = incidents.sparkSession.range((rings + 1) * weeks).select(F.floor(F.col("id") / weeks).cast("int").alias("steps"), (F.col("id") % weeks).cast("int").alias("weeks"))
+    expected = F.coalesce(F.col("of_steps") * F.col("of_weeks") / F.lit(max(1.0, total * (total - 1) / 2)), F.lit(0.0))
+    return (rows.join(pairs, ["steps", "weeks"], "left").join(by_steps, "steps", "left").join(by_weeks, "weeks", "left")
+            .select("steps", "weeks", F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"), expected.alias("expected"))
+            .withColumn("ratio", F.when(F.col("expected") > 0, F.col("pairs") / F.col("expected"))))
+
+
 # --- roads near by -----------------------------------------------------------------
 
 def incident_places(incidents: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ broadcasts them and the report rows are never shuffled for the cascade.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmesh.functions import geo, temporal, text
@@ -102,6 +102,42 @@ def geocode_cascade(geocoded: DataFrame) -> DataFrame:
     return geocoded.select(*KEY, "city_key", "hood_key", "street_key", "match_tier", "cell")
 
 
+def nearest_ranks(df: DataFrame, by: str, value: str, percents: dict[str, int], step: float) -> DataFrame:
+    """(``by``, a column for each name in ``percents``): the least value that so many percent of rows don't exceed.
+
+    Values are counted in bins of ``step`` first, so only the rows of the bins that hold an answer are put in order.
+    """
+    binned = df.filter(F.col(value).isNotNull()).select(by, F.col(value).alias("_value"), F.floor(F.col(value) / step).alias("_bin"))
+    bins = binned.groupBy(by, "_bin").agg(F.count("*").alias("_n"))
+    upto, total = F.sum("_n").over(Window.partitionBy(by).orderBy("_bin")), F.sum("_n").over(Window.partitionBy(by))
+    ranks = F.array(*[F.struct(F.lit(name).alias("_name"), F.ceil(F.col("_all") * percent / 100).alias("_rank")) for name, percent in percents.items()])
+    hit = (bins.withColumns({"_upto": upto, "_all": total}).select(by, "_bin", "_n", "_upto", F.inline(ranks))
+           .filter((F.col("_rank") <= F.col("_upto")) & (F.col("_rank") > F.col("_upto") - F.col("_n")))
+           .select(by, "_bin", "_name", (F.col("_rank") - F.col("_upto") + F.col("_n")).alias("_rank")))
+    # One row for each name and value of ``by``.
+    values = binned.join(F.broadcast(hit), [by, "_bin"]).groupBy(by, "_name", "_rank", "_value").agg(F.count("*").alias("_n"))
+    found = values.withColumn("_upto", F.sum("_n").over(Window.partitionBy(by, "_name").orderBy("_value"))).filter("_upto >= _rank")
+    return found.groupBy(by).agg(*[F.min(F.when(F.col("_name") == name, F.col("_value"))).alias(name) for name in percents])
+
+
+def geocode_accuracy(rows: DataFrame, streets: DataFrame, prefixes: DataFrame, hoods: DataFrame) -> DataFrame:
+    """How far from their GPS point reports are placed by their address alone, for each tier that places them.
+
+    The error is the planar distance in metres to the centre of the cell. Reports that no tier finds a cell for are
+    counted as NENHUM, without errors; those without usable coordinates take no part.
+    """
+    hidden = F.lit(None).cast("string")
+    known = with_coordinates(rows).filter("usable").select(
+        "MUNICIPIO", "BAIRRO", "LOGRADOURO", F.col("lon").alias("true_lon"), F.col("lat").alias("true_lat"), F.col("gps_cell").alias("true_cell"),
+        hidden.alias("LONGITUDE"), hidden.alias("LATITUDE"))
+    centre = geo.cell_centre(geo.cell_to_long(F.col("cell")))
+    error = F.hypot((F.col("true_lon") - centre.lon) * geo.METRES_PER_DEG_LON, (F.col("true_lat") - centre.lat) * geo.METRES_PER_DEG_LAT)
+    placed = geocode(known, streets, prefixes, hoods).select(
+        F.coalesce("match_tier", F.lit("NENHUM")).alias("match_tier"), F.coalesce(F.col("cell") == F.col("true_cell"), F.lit(False)).alias("same"), error.alias("error")).checkpoint()
+    counts = placed.groupBy("match_tier").agg(F.count("*").alias("rows"), F.count_if("same").alias("same_cell"), F.avg("error").alias("mean_m"))
+    return counts.join(nearest_ranks(placed, "match_tier", "error", {"median_m": 50, "p90_m": 90}, 0.01), "match_tier", "left")
+
+
 def trusted_incidents(geocoded: DataFrame, pepper: str) -> DataFrame:
     """Located rows, silver-cleaned text, typed date and coordinates, period and hashed report id."""
     gps = F.col("match_tier") == "GPS"

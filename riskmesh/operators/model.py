@@ -19,7 +19,7 @@ from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StringIndexer, Ta
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskmesh.functions import text
@@ -278,6 +278,40 @@ def backtest_by_year(training: DataFrame) -> DataFrame:
     return training.sparkSession.createDataFrame(rows, "ANO int, rows_train bigint, rows_test bigint, mae_mean double, mae_model double")
 
 
+def feature_drift(training: DataFrame) -> DataFrame:
+    """How far each feature, and the label, of every occurrence year (ANO) is from that of all earlier rows.
+
+    drift lies between 0 (same distribution) and 1: half the summed differences of the values' shares for
+    categories, the largest difference of the cumulative shares for numbers, null if one side has only nulls.
+    missing and missing_before are the shares of rows without a value. Rows without a date take no part.
+    """
+    _, categories, numbers = _design(training.columns)
+    none = lambda kind: F.lit(None).cast(kind)
+    known = lambda c: F.when(F.col(c) != text.UNKNOWN, F.col(c))
+    cells = [F.struct(F.lit(c).alias("feature"), F.lit(True).alias("category"), known(c).alias("word"), none("double").alias("number")) for c in categories]
+    cells += [F.struct(F.lit(c).alias("feature"), F.lit(False).alias("category"), none("string").alias("word"), F.col(c).cast("double").alias("number")) for c in [*numbers, LABEL]]
+    value = ["feature", "category", "word", "number"]
+    counts = (sanitize_categoricals(training.filter("DATAOCORRENCIA IS NOT NULL"), categories).select(F.year("DATAOCORRENCIA").alias("ANO"), F.inline(F.array(*cells)))
+              .groupBy("ANO", *value).agg(F.count("*").alias("n")).checkpoint())
+    years = sorted(r[0] for r in counts.select("ANO").distinct().collect())
+    # From here on there is one row for each value and year, however many incidents have it.
+    later = F.explode(F.filter(F.array(*[F.lit(y) for y in years]).cast("array<int>"), lambda y: y >= F.col("ANO")))
+    here = F.col("year") == F.col("ANO")
+    sides = (counts.withColumn("year", later).filter(F.col("year") > (years[0] if years else 0))
+             .groupBy(F.col("year").alias("_year"), *value).agg(F.sum(F.when(here, F.col("n")).otherwise(0)).alias("now"), F.sum(F.when(here, 0).otherwise(F.col("n"))).alias("before"))
+             .withColumnRenamed("_year", "ANO").checkpoint())
+    by, empty = ["ANO", "feature"], F.col("word").isNull() & F.col("number").isNull()
+    of = lambda c, rows: F.sum(F.when(rows, F.col(c)).otherwise(0))
+    totals = sides.groupBy(*by).agg(*[of(c, r).alias(f"{name}_{c}") for c in ("now", "before") for name, r in (("all", F.lit(True)), ("empty", empty))])
+    joined = sides.join(F.broadcast(totals), by)
+    words = joined.filter("category").groupBy(*by).agg((F.sum(F.abs(F.col("now") / F.col("all_now") - F.col("before") / F.col("all_before"))) / 2).alias("drift"))
+    upto = Window.partitionBy(*by).orderBy("number")
+    reached = lambda c: F.sum(c).over(upto) / F.nullif(F.col(f"all_{c}") - F.col(f"empty_{c}"), F.lit(0))
+    steps = joined.filter("NOT category AND number IS NOT NULL").select(*by, F.abs(reached("now") - reached("before")).alias("apart")).groupBy(*by).agg(F.max("apart").alias("drift"))
+    return totals.join(words.union(steps), by, "left").select(
+        *by, (F.col("empty_now") / F.col("all_now")).alias("missing"), (F.col("empty_before") / F.col("all_before")).alias("missing_before"), "drift")
+
+
 def sample_rows(df: DataFrame, k: int, seed: int = SEED, key: list[str] = KEY) -> DataFrame:
     """Exactly min(k, n) rows, uniform and reproducible: the k smallest seeded hashes of the row key.
 

@@ -275,6 +275,11 @@ def geocode_funnel(spark: SparkSession, root: str) -> DataFrame:
     return _keep(spark, Lake.open(spark, root).funnel, "audit_geocode_funnel", audit=True)
 
 
+def geocode_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake.open(spark, root)
+    return incidents.geocode_accuracy(lake.report_rows, *lake.lookups)
+
+
 def funnel_totals(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake.open(spark, root)
     totals = incidents.funnel_totals(lake.funnel, lake.incidents_checkpointed)
@@ -478,7 +483,26 @@ def boosted_tweedie_model(spark: SparkSession, root: str, folder: str | None = N
     train = lake_checkpoint(boosting.design_vectors(featurizer, t.weighted, model.LABEL, "weight"))
     test = lake_checkpoint(boosting.design_vectors(featurizer, t.test, model.LABEL))
     booster = boosting.TweedieBooster(spark, folder or work_folder(spark, "boosting"), max_rounds=max_rounds)
-    return booster.fit(train, test)
+    model.save_model(spark, featurizer, t.meta, f"{booster.folder}/design")
+    rounds = booster.fit(train, test)
+    t.lake.derived["boosted"] = booster.folder
+    return rounds
+
+
+def explain_boosted_model(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Why the boosted model rates each training row as it does: exact Shapley values on the log scale.
+
+    Reads the model that ``boosted_tweedie_model`` saved in ``folder``, by default that of this session over
+    ``root``, which is fitted first if there is none.
+    """
+    from riskmesh.operators import boosting
+    lake = Lake.open(spark, root)
+    if folder is None and "boosted" not in lake.derived:
+        boosted_tweedie_model(spark, root)
+    folder = folder or lake.derived["boosted"]
+    design, meta = model.load_model(spark, f"{folder}/design")
+    rows = boosting.design_vectors(design, lake.training, model.LABEL)
+    return boosting.TweedieBooster(spark, folder).explain(rows, meta["owners"], meta["features"])
 
 
 def lake_checkpoint(df: DataFrame) -> DataFrame:
@@ -493,6 +517,10 @@ def backtest_by_year(spark: SparkSession, root: str) -> DataFrame:
     return model.backtest_by_year(Lake.open(spark, root).training)
 
 
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    return model.feature_drift(Lake.open(spark, root).training)
+
+
 def score_rows(spark: SparkSession, root: str) -> DataFrame:
     t = trained(spark, root)
     loaded, _ = model.load_model(spark, t.path)
@@ -714,6 +742,10 @@ def cell_contagion(spark: SparkSession, root: str) -> DataFrame:
     return table
 
 
+def near_repeat(spark: SparkSession, root: str) -> DataFrame:
+    return exposure.near_repeat(Lake.open(spark, root).incidents_checkpointed)
+
+
 def road_risk(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake.open(spark, root)
     return exposure.road_risk(demography.major_roads(lake.table("map_features")), lake.incidents_checkpointed)

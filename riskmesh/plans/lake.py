@@ -178,12 +178,14 @@ class Lake:
         """Broadcast a materialised lookup when its counted size is under the bound, else leave it to the planner."""
         return F.broadcast(df) if df.count() <= BROADCAST_MAX_ROWS else df
 
+    @cached_property
+    def lookups(self) -> list[DataFrame]:
+        """Where streets, street prefixes and neighbourhoods lie."""
+        return [self.small_side(df) for df in (self.street_lookup, self.materialize(self.prefix_lookup), self.materialize(self.neighbourhood_lookup))]
+
     @cached_property
     def geocoded(self) -> DataFrame:
-        prefixes = self.materialize(self.prefix_lookup)
-        hoods = self.materialize(self.neighbourhood_lookup)
-        return incidents.geocode(self.report_rows, self.small_side(self.street_lookup),
-                                 self.small_side(prefixes), self.small_side(hoods))
+        return incidents.geocode(self.report_rows, *self.lookups)
 
     @cached_property
     def incidents(self) -> DataFrame:

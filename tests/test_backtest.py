@@ -31,3 +31,23 @@ def test_years_are_predicted_from_earlier_ones_only(spark):
     assert got[2023].mae_model < 0.3 < 1.9 < got[2023].mae_mean
     later = {r.ANO: r for r in model.backtest_by_year(made_up_training(spark, last_label=10.0)).collect()}
     assert later[2022] == got[2022] and later[2023] == got[2023] and later[2024].mae_mean != got[2024].mae_mean
+
+
+def test_drift_equals_brute_force(spark):
+    training = made_up_training(spark).withColumns({
+        "SAZON_PERIODO": F.when(F.col("row_no") % 9 > 0, F.col("SAZON_PERIODO")), "FEAT_MES": F.when(F.year("DATAOCORRENCIA") > 2022, F.col("FEAT_MES")),
+        "MACRO_VAREJO": F.when(F.year("DATAOCORRENCIA") > 2022, F.rand(1)), "FS_RISCO_MEDIO_ANO_ANT": F.when(F.col("row_no") % 5 > 0, F.round("FS_RISCO_MEDIO_ANO_ANT", 1))}).checkpoint()
+    rows = [r for r in training.collect() if r.DATAOCORRENCIA]
+    got = {(r.ANO, r.feature): r for r in model.feature_drift(training).collect()}
+    names = [*model.model_features(training.columns), "LABEL_PESO_RISCO"]
+    assert set(got) == {(y, f) for y in (2022, 2023, 2024) for f in names}
+    for (year, f), r in got.items():
+        now, before = ([x[f] for x in rows if pick(x.DATAOCORRENCIA.year)] for pick in (lambda y: y == year, lambda y: y < year))
+        assert abs(r.missing - now.count(None) / len(now)) < 1e-12 and abs(r.missing_before - before.count(None) / len(before)) < 1e-12
+        if f in model.CATEGORICAL:
+            drift = sum(abs(now.count(v) / len(now) - before.count(v) / len(before)) for v in {*now, *before}) / 2
+        else:
+            now, before = ([v for v in side if v is not None] for side in (now, before))
+            share = lambda side, x: sum(v <= x for v in side) / len(side)
+            drift = max(abs(share(now, x) - share(before, x)) for x in {*now, *before}) if now and before else None
+        assert r.drift is None if drift is None else abs(r.drift - drift) < 1e-9, (year, f)
