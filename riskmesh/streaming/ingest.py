@@ -74,8 +74,8 @@ class IncidentIngest:
 
 def report_cell_stream(spark: SparkSession, folder: str, glob: str = "report_cells*.parquet",
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Workbook rows landing as Parquet files in ``folder``."""
-    r = spark.readStream.schema(CELLS_SCHEMA).option("pathGlobFilter", glob)
+    """Workbook rows landing in ``folder`` as Parquet files, or as folders of such files, whose names fit ``glob``."""
+    r = spark.readStream.schema(CELLS_SCHEMA)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.parquet(folder)
+    return r.parquet(f"{folder.rstrip('/')}/{glob}")

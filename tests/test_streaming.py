@@ -3,6 +3,19 @@ import os
 from pyspark.sql import functions as F
 
 from riskmesh.plans import jobs, streams
+from riskmesh.streaming.ingest import CELLS_SCHEMA, report_cell_stream
+
+
+def test_tables_of_several_files_are_streamed_like_single_files(spark, tmp_path):
+    rows = [("ocorrencias_2024.xlsx", "S1", i, [str(i)]) for i in range(6)]
+    made = spark.createDataFrame(rows, CELLS_SCHEMA)
+    made.filter("row_no < 4").repartition(2).write.parquet(str(tmp_path / "report_cells.parquet"))
+    made.filter("row_no >= 4").coalesce(1).write.parquet(str(tmp_path / "tmp"))
+    single = next((tmp_path / "tmp").glob("*.parquet"))
+    single.rename(tmp_path / "report_cells_late.parquet")
+    read = report_cell_stream(spark, str(tmp_path)).writeStream.option("checkpointLocation", str(tmp_path / "seen"))
+    read.trigger(availableNow=True).format("parquet").start(str(tmp_path / "out")).awaitTermination()
+    assert sorted(r.row_no for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [0, 1, 2, 3, 4, 5]
 
 
 def test_ingest_survives_restart_and_out_of_order_rows(spark, sf001, tmp_path):
