@@ -1,4 +1,5 @@
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,3 +103,23 @@ def test_threshold_sample_equals_global_sort(spark):
               .select(*model.KEY).collect()}
     got = {tuple(r) for r in model.sample_rows(df, 500).select(*model.KEY).collect()}
     assert got == expect
+
+
+def test_cells_are_encoded_by_a_stored_table_of_smoothed_means(spark, tmp_path):
+    cells = [f"c{i}" for i in range(300)]
+    rows = [("w", "s", i, cells[i % 300], "NOITE" if i % 2 else "MANHA", float(1 + i % 5), 1.0) for i in range(900)]
+    train = spark.createDataFrame(rows, "workbook string, sheet string, row_no int, H3_INDEX string, SAZON_PERIODO string, "
+                                        "LABEL_PESO_RISCO double, weight double")
+    fitted, meta = model.fit_tweedie(train)
+    path = model.save_model(spark, fitted, meta, str(tmp_path / "model"))
+    moved = str(tmp_path / "moved")
+    shutil.copytree(path, moved)
+    loaded, _ = model.load_model(spark, moved)
+    new = spark.createDataFrame([("c7", "NOITE"), ("elsewhere", "NOITE"), (None, "NOITE")], "H3_INDEX string, SAZON_PERIODO string")
+    scored = model.score(loaded, new, keep_design=True)
+    got = {r.H3_INDEX: r["features"].toArray()[meta["owners"].index("H3_INDEX")] for r in scored.select("H3_INDEX", "features").collect()}
+    labels = [r[5] for r in rows if r[3] == "c7"]
+    assert got == pytest.approx({"c7": (sum(labels) + 10 * 3.0) / (len(labels) + 10), "elsewhere": 3.0, None: 3.0})
+    # What is planned and sent to tasks doesn't hold the cells.
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "c123" not in plan and moved in " ".join(s.getStatement() for s in loaded.stages if hasattr(s, "getStatement"))
