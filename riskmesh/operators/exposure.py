@@ -14,7 +14,7 @@ from riskmesh.functions import geo, let, risk, text
 # Severity counts half in the next ring of cells, a quarter in the one after that.
 RINGS, DECAY = 2, 0.5
 ROAD_REACH_M = 200.0
-ROAD_TILE_M = 1000.0
+ROAD_TILE_M = 50.0
 SECTOR_TILE_DEG = 0.01
 
 
@@ -157,20 +157,38 @@ def segment_distance(x: Column, y: Column, s: Column) -> Column:
     return F.hypot(s.ax + t * dx - x, s.ay + t * dy - y)
 
 
+def tiles_in_reach(segments: DataFrame, key: str, reach: float, size: float) -> DataFrame:
+    """(tx, ty, ``key``, whole, segments): the tiles with points within ``reach`` of a line, and whether all their points are.
+
+    A line has one row a tile, so a point meets it once however many of its segments are near.
+    """
+    corner = size * 0.5 ** 0.5
+    segment = F.struct("ax", "ay", "bx", "by")
+    middle = segment_distance((F.col("tx") + 0.5) * size, (F.col("ty") + 0.5) * size, segment)
+    near = segment_tiles(segments, reach, size).withColumn("_middle", middle).filter(F.col("_middle") <= reach + corner + 0.001)
+    # A millimetre each way, for rounding.
+    return near.groupBy("tx", "ty", key).agg((F.min("_middle") <= reach - corner - 0.001).alias("whole"), F.collect_list(segment).alias("segments"))
+
+
 def road_risk(roads: DataFrame, incidents: DataFrame, reach: float = ROAD_REACH_M, size: float = ROAD_TILE_M) -> DataFrame:
     """Incidents and severity within ``reach`` metres of each road (feature_id, road_class, geometry), in all and a kilometre.
 
     An incident counts once for each road it is near to. Roads without incidents have zeros; a road of one
     vertex has length 0 and no severity a kilometre.
+
+    Incidents are summed by tile. A tile that lies within reach as a whole counts by its sum, so only incidents in
+    tiles at the edge of a road's reach are looked at one by one.
     """
     segments = planar_segments(roads, "feature_id")
-    # Every road has one row a tile, so a point meets it once however many of its segments are near.
-    near = segment_tiles(segments, reach, size).groupBy("tx", "ty", "feature_id").agg(F.collect_list(F.struct("ax", "ay", "bx", "by")).alias("segments"))
+    near = tiles_in_reach(segments, "feature_id", reach, size).checkpoint()
     x, y = F.col("lon") * geo.METRES_PER_DEG_LON, F.col("lat") * geo.METRES_PER_DEG_LAT
     places = incident_places(incidents).filter("lon IS NOT NULL AND lat IS NOT NULL").select(
         x.alias("x"), y.alias("y"), "incidents", "severity", F.floor(x / size).alias("tx"), F.floor(y / size).alias("ty"))
-    hits = places.join(near, ["tx", "ty"]).filter(F.exists("segments", lambda s: segment_distance(F.col("x"), F.col("y"), s) <= reach))
-    hits = hits.groupBy("feature_id").agg(F.sum("incidents").alias("incidents"), F.sum("severity").alias("severity"))
+    places = places.checkpoint()
+    sums = [F.sum("incidents").alias("incidents"), F.sum("severity").alias("severity")]
+    inside = places.groupBy("tx", "ty").agg(*sums).join(near.filter("whole").select("tx", "ty", "feature_id"), ["tx", "ty"])
+    edge = places.join(near.filter("NOT whole"), ["tx", "ty"]).filter(F.exists("segments", lambda s: segment_distance(F.col("x"), F.col("y"), s) <= reach))
+    hits = inside.select("feature_id", "incidents", "severity").union(edge.select("feature_id", "incidents", "severity")).groupBy("feature_id").agg(*sums)
     length = segments.groupBy("feature_id").agg((F.sum(F.hypot(F.col("bx") - F.col("ax"), F.col("by") - F.col("ay"))) / 1000).alias("length_km"))
     severity = F.coalesce("severity", F.lit(0.0))
     return roads.select("feature_id", "road_class").join(length, "feature_id", "left").join(hits, "feature_id", "left").select(

@@ -83,6 +83,18 @@ def test_road_risk_equals_brute_force(spark):
         assert r.severity_per_km is None if length == 0 else abs(r.severity_per_km - sum(hits) / length) < 1e-6
 
 
+def test_tiles_wholly_within_reach_need_no_look_at_their_incidents(spark):
+    rng = random.Random(3)
+    line = [(-46.65, -23.55), (-46.645, -23.548), (-46.64, -23.553)]
+    roads = spark.createDataFrame([(1, line)], f"feature_id long, geometry array<{POINT}>")
+    tiles = {(r.tx, r.ty): r.whole for r in exposure.tiles_in_reach(exposure.planar_segments(roads, "feature_id"), "feature_id", 200.0, 50.0).collect()}
+    assert sum(tiles.values()) > len(tiles) / 2
+    for _ in range(5000):
+        x, y = rng.uniform(-46.655, -46.635), rng.uniform(-23.558, -23.543)
+        whole, near = tiles.get((math.floor(x * X / 50), math.floor(y * Y / 50))), distance(x, y, line) <= 200
+        assert near if whole else whole is not None or not near
+
+
 def inside(rings, x, y):
     """Even-odd rule; random points are never on a border."""
     odd = lambda ring: sum((a[1] > y) != (b[1] > y) and x < (b[0] - a[0]) * (y - a[1]) / (b[1] - a[1]) + a[0] for a, b in zip(ring, ring[1:] + ring[:1])) % 2
