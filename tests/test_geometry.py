@@ -141,6 +141,15 @@ def test_nearest_road_equals_brute_force(spark):
         assert abs(got[sid] - best) <= 1e-6 * max(best, 1.0)
 
 
+def test_dense_roads_get_finer_tiles(spark):
+    rnd = random.Random(4)
+    def segments(n):
+        starts = [(rnd.uniform(-46.7, -46.5), rnd.uniform(-23.7, -23.5)) for _ in range(n)]
+        return spark.createDataFrame([(k, x, y, x + 0.001, y + 0.001) for k, (x, y) in enumerate(starts)], "road_id long, ax double, ay double, bx double, by double")
+    sparse, dense = (demography.finest_tile(segments(n), n, 0.02) for n in (20, 5000))
+    assert dense < sparse <= 0.02
+
+
 def test_nearest_road_without_roads_is_empty(spark):
     rdf = spark.createDataFrame([], "feature_id bigint, geometry array<struct<lon:double,lat:double>>")
     pdf = spark.createDataFrame([("a", -46.0, -23.0)], "id_setor string, lon double, lat double")
