@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from riskmesh.functions import risk
 from riskmesh.operators import features
+from riskmesh.plans.lake import Lake
 
 
 def test_offence_rules(spark):
@@ -38,3 +39,8 @@ def test_hotspot_ranks(spark):
     df = spark.createDataFrame(rows, "CIDADE string, DATAOCORRENCIA date, H3_INDEX string, LABEL_PESO_RISCO double")
     got = [(r.CIDADE, r.rank, r.H3_INDEX) for r in features.hotspot_cells(df, k=3).orderBy("CIDADE", "rank").collect()]
     assert got == [(None, 1, "z"), ("A", 1, "c0"), ("A", 2, "c1"), ("A", 3, "c2")]
+
+
+def test_training_rows_stay_where_their_incidents_are(spark, sf001):
+    plan = Lake(spark, sf001).training._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
