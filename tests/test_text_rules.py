@@ -31,6 +31,14 @@ def test_place_rule(spark):
                    "SAO BERNARDO DO CAMPO", "DESCONHECIDO"]
 
 
+def test_place_of_clean_text_is_its_place(spark):
+    # Made-up spellings: separators, sentinels, aliases and white space of all kinds.
+    values = ["S.Paulo", "s - andré", "S_Paulo", "NULL", ".", "-:-", "0", None, "nan", "Nao informado", "S Caetano/S Paulo", "XS PAULO",
+              "\x1cVila\x1fNova\u00a0", "\u2003Rua\u3000 Um ", "\ufb01m d\u0131a", "Ação (1)", ""]
+    place = lambda rule: lambda c: rule(text.clean_silver(c))
+    assert one_col(spark, values, place(text.place_of_clean)) == one_col(spark, values, place(text.normalize_place))
+
+
 def test_street_rule(spark):
     out = one_col(spark, ["Av. Sto. Amaro", "Via Pública", "R", "Tv Jd das Flores", "Rua Vedação 1"],
                   text.normalize_street)
