@@ -81,3 +81,12 @@ def test_report_hash_and_null_id(spark):
     geo = incidents.geocode(rows, streets, mesh.prefix_lookup(streets), mesh.neighbourhood_lookup(streets))
     h = {r.row_no: r.NUM_BO for r in incidents.trusted_incidents(geo, "made-up-pepper").collect()}
     assert h[2] is None and h[1] == h[3] and len(h[1]) == 64
+
+
+def test_funnel_needs_no_second_geocoding(spark):
+    # Made-up rows: a year without any incident and a workbook without a year count too.
+    geocoded = spark.createDataFrame([("o_2022.xlsx", "GPS"), ("o_2022.xlsx", None), ("o_2022.xlsx", "BAIRRO"), ("o_2023.xlsx", None), ("o.xlsx", "EXATO")],
+                                     "workbook string, match_tier string")
+    found = incidents.funnel_of_incidents(geocoded.select("workbook"), geocoded.filter("match_tier IS NOT NULL"))
+    assert sorted(found.collect(), key=str) == sorted(incidents.geocode_funnel(geocoded).collect(), key=str)
+    assert {(r.ANO_ARQUIVO, r.raw, r.gps, r.rescued, r.kept) for r in found.collect()} == {(2022, 3, 1, 1, 2), (2023, 1, 0, 0, 0), (None, 1, 0, 1, 1)}
