@@ -22,10 +22,7 @@ def ingest(spark: SparkSession, root: str, out: str, glob: str = "report_cells*.
     (``root`` itself when not given).
     """
     lake = Lake.open(spark, root)
-    streets = lake.materialize(lake.street_lookup)
-    prefixes = lake.materialize(lake.prefix_lookup)
-    hoods = lake.materialize(lake.neighbourhood_lookup)
-    job = IncidentIngest(spark, out, streets, prefixes, hoods, lake.pepper)
+    job = IncidentIngest(spark, out, *lake.lookups, lake.pepper)
     job.start(report_cell_stream(spark, landing or root, glob, max_files_per_trigger)).awaitTermination()
     return job
 

@@ -50,11 +50,12 @@ class IncidentIngest:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         batch.write.mode("overwrite").parquet(f"{self.stage}/batch_id={batch_id}")
-        touched = batch.select("workbook", "sheet").distinct()
+        # One row a sheet: rows stay where they are, as all those of a long sheet would meet in one task.
+        touched = lakeio.small_side(batch.select("workbook", "sheet").distinct().checkpoint())
         staged = spark.read.parquet(self.stage).filter(F.col("batch_id") <= batch_id).drop("batch_id")
         cells = staged.join(touched, ["workbook", "sheet"], "left_semi")
         headers = workbooks.sheet_headers(cells, require_complete=True)
-        rows = workbooks.report_rows(cells, workbooks.sheet_mappings(headers))
+        rows = workbooks.report_rows(cells, lakeio.small_side(workbooks.sheet_mappings(headers).checkpoint()))
         done = self._written_keys(batch_id)
         if done is not None:
             rows = rows.join(done, KEY, "left_anti")

@@ -3,6 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from riskmesh.plans import jobs, streams
+from riskmesh.streaming import ingest
 from riskmesh.streaming.ingest import CELLS_SCHEMA, report_cell_stream
 
 
@@ -42,3 +43,25 @@ def test_ingest_survives_restart_and_out_of_order_rows(spark, sf001, tmp_path):
     expect = jobs.build_incidents(spark, sf001).select(*streams.INGEST_COLUMNS)
     assert got.count() == expect.count()
     assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
+
+
+def test_rows_of_a_long_sheet_do_not_meet_in_one_task(spark, tmp_path, monkeypatch):
+    # Made-up sheet and empty lookups.
+    rows = [("o_2024.xlsx", "S", 0, ["NUM_BO", "LATITUDE", "LONGITUDE"])] + [("o_2024.xlsx", "S", i, [str(i), "-23.5", "-46.6"]) for i in range(1, 9)]
+    lookups = [spark.createDataFrame([], ", ".join(f"{c} string" for c in (*keys, "cell")))
+               for keys in (("city_key", "hood_key", "street_key"), ("city_key", "prefix"), ("city_key", "hood_key"))]
+    plans, geocode = [], ingest.incidents.geocode
+
+    def spy(df, *tables):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return geocode(df, *tables)
+
+    monkeypatch.setattr(ingest.incidents, "geocode", spy)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        job = ingest.IncidentIngest(spark, str(tmp_path / "out"), *lookups, "made-up pepper")
+        job.process(spark.createDataFrame(rows, CELLS_SCHEMA), 0)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert spark.read.parquet(job.store).count() == 8
+    assert "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]
