@@ -6,7 +6,7 @@ one row. Shapes are indexed on square tiles, which turns every spatial join into
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmesh.functions import geo, let, risk, text
@@ -15,7 +15,8 @@ from riskmesh.functions import geo, let, risk, text
 RINGS, DECAY = 2, 0.5
 ROAD_REACH_M = 200.0
 ROAD_TILE_M = 50.0
-SECTOR_TILE_DEG = 0.01
+# Polygons count as this wide at least, which is about a metre.
+SMALLEST_SHAPE_DEG = 1e-5
 
 
 # --- neighbouring cells ------------------------------------------------------------
@@ -198,31 +199,44 @@ def road_risk(roads: DataFrame, incidents: DataFrame, reach: float = ROAD_REACH_
 
 # --- census sectors ----------------------------------------------------------------
 
-def shape_tiles(shapes: DataFrame, key: str, geometry: str, size: float) -> DataFrame:
-    """The tiles (tx, ty) of each polygon: (key, rings), rings null for a tile that lies inside as a whole.
+def shape_tiles(shapes: DataFrame, key: str, geometry: str) -> DataFrame:
+    """The tiles (level, tx, ty) of each polygon: (key, rings), rings null for a tile that lies inside as a whole.
 
-    A tile at a border holds, for each ring, the edges at its height, which is all that a ray from a point in it
-    can cross. Tiles outside are left out.
+    Tiles of a level are 2^level degrees wide. Each polygon has the level at which it is four to eight tiles across, so
+    small ones that lie close together share few tiles, and large ones don't have many. A tile at a border holds, for
+    each ring, the edges at its height, which is all that a ray from a point in it can cross. Left out are tiles
+    outside, and polygons whose key is larger than that of one which covers the whole tile.
     """
-    tile = lambda v: F.floor(v / F.lit(size))
+    tile = lambda v: F.floor(v / F.pow(F.lit(2.0), F.col("level")))
     span = lambda a, b, t: (tile(F.least(a, b)) <= t) & (tile(F.greatest(a, b)) >= t)
     box = geo.line_bbox(F.element_at(geometry, 1))
+    across = F.greatest(F.col("box.max_lon") - F.col("box.min_lon"), F.col("box.max_lat") - F.col("box.min_lat"), F.lit(SMALLEST_SHAPE_DEG))
     rows = shapes.filter(F.size(geometry) > 0).select(key, F.col(geometry).alias("shape"), box.alias("box")).withColumn(
+        "level", (F.ceil(F.log2(across)) - 3).cast("int")).withColumn(
         "ty", F.explode(F.sequence(tile(F.col("box.min_lat")), tile(F.col("box.max_lat")))))
     at_height = F.transform("shape", lambda ring: F.filter(geo.ring_edges(ring), lambda e: span(e.a.lat, e.b.lat, F.col("ty"))))
     tiles = rows.withColumn("rings", at_height).withColumn("tx", F.explode(F.sequence(tile(F.col("box.min_lon")), tile(F.col("box.max_lon")))))
     crossed = F.exists("rings", lambda ring: F.exists(ring, lambda e: span(e.a.lon, e.b.lon, F.col("tx"))))
-    inside = geo.edges_strictly_contain(F.col("rings"), (F.col("tx") + 0.5) * size, (F.col("ty") + 0.5) * size)
-    return tiles.withColumn("crossed", crossed).filter(F.col("crossed") | inside).select(key, "tx", "ty", F.when(F.col("crossed"), F.col("rings")).alias("rings"))
+    middle = lambda t: (F.col(t) + 0.5) * F.pow(F.lit(2.0), F.col("level"))
+    inside = geo.edges_strictly_contain(F.col("rings"), middle("tx"), middle("ty"))
+    tiles = tiles.withColumn("crossed", crossed).filter(F.col("crossed") | inside).select(
+        key, "level", "tx", "ty", F.when(F.col("crossed"), F.col("rings")).alias("rings"))
+    covering = F.min(F.when(F.col("rings").isNull(), F.col(key))).over(Window.partitionBy("level", "tx", "ty"))
+    first = F.col("_covering").isNull() | (F.col(key) < F.col("_covering")) | (F.col("rings").isNull() & (F.col(key) == F.col("_covering")))
+    return tiles.withColumn("_covering", covering).filter(first).drop("_covering")
 
 
-def containing_shape(points: DataFrame, shapes: DataFrame, key: str, geometry: str, size: float = SECTOR_TILE_DEG) -> DataFrame:
+def containing_shape(points: DataFrame, shapes: DataFrame, key: str, geometry: str) -> DataFrame:
     """``points`` (lon, lat, ...) that lie strictly inside a polygon, with the smallest ``key`` of those.
 
     Rows must differ. Only points in border tiles are tested against edges.
     """
-    found = points.withColumns({"tx": F.floor(F.col("lon") / size), "ty": F.floor(F.col("lat") / size)}).join(shape_tiles(shapes, key, geometry, size), ["tx", "ty"])
-    found = found.filter(F.col("rings").isNull() | geo.edges_strictly_contain(F.col("rings"), F.col("lon"), F.col("lat")))
+    tiles = shape_tiles(shapes, key, geometry).checkpoint()
+    # One row for each size of polygons.
+    levels = [r[0] for r in tiles.select("level").distinct().collect()]
+    tile = lambda c: F.floor(F.col(c) / F.pow(F.lit(2.0), F.col("level")))
+    found = points.withColumn("level", F.explode(F.array(*[F.lit(n) for n in levels]).cast("array<int>"))).withColumns({"tx": tile("lon"), "ty": tile("lat")})
+    found = found.join(tiles, ["level", "tx", "ty"]).filter(F.col("rings").isNull() | geo.edges_strictly_contain(F.col("rings"), F.col("lon"), F.col("lat")))
     return found.groupBy(*points.columns).agg(F.min(key).alias(key))
 
 

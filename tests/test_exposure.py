@@ -121,3 +121,19 @@ def test_sector_rates_equal_brute_force(spark):
         sums[home][1] += w
     assert {key: [r.incidents, r.severity] for key, r in got.items()} == sums and got["square"].incidents == 2
     assert all(r.severity_per_1000 == (1000 * r.severity / r.pessoas if r.pessoas else None) for r in got.values())
+
+
+def test_points_meet_few_polygons_however_close_together_these_lie(spark):
+    square = lambda x, y, a: [[(x, y), (x + a, y), (x + a, y + a), (x, y + a)]]
+    # Side by side, and many on the same ground.
+    shapes = [(f"a{i:02}{k:02}", square(i * 0.0005, k * 0.0005, 0.00048)) for i in range(20) for k in range(20)]
+    shapes += [(f"b{i:03}", square(1.0, 1.0, 0.004 + i * 1e-6)) for i in range(300)]
+    df = spark.createDataFrame(shapes, f"id string, shape array<array<{POINT}>>")
+    tiles = exposure.shape_tiles(df, "id", "shape")
+    beside = tiles.filter("id < 'b'").groupBy("level", "tx", "ty").count().agg({"count": "max"}).first()[0]
+    assert beside <= 4
+    middle = spark.createDataFrame([(1.002, 1.002), (0.00024, 0.00024), (0.00049, 0.0002)], "lon double, lat double")
+    found = {(r.lon, r.lat): r.id for r in exposure.containing_shape(middle, df, "id", "shape").collect()}
+    assert found == {(1.002, 1.002): "b000", (0.00024, 0.00024): "a0000"}
+    covered = tiles.filter("id >= 'b' AND rings IS NULL").groupBy("level", "tx", "ty").count()
+    assert covered.count() and covered.agg({"count": "max"}).first()[0] == 1
