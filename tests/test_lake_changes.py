@@ -123,3 +123,9 @@ def test_approximate_coverage_is_exact_for_small_counts(spark, sf001):
     assert got.cities == faces.select("CIDADE").distinct().count()
     assert got.streets == faces.select("CIDADE", "BAIRRO", "RUA_LABEL").distinct().count()
     assert got.cells == faces.filter("H3_INDEX IS NOT NULL").select("H3_INDEX").distinct().count()
+
+
+def test_stored_layers_are_read_by_column(spark, sf001):
+    layer = Lake(spark, sf001).materialize(spark.range(10).selectExpr("id", "repeat('x', 1000) AS other"))
+    plan = layer.select("id")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<id:bigint>" in plan and layer.count() == 10

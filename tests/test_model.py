@@ -123,3 +123,18 @@ def test_cells_are_encoded_by_a_stored_table_of_smoothed_means(spark, tmp_path):
     # What is planned and sent to tasks doesn't hold the cells.
     plan = scored._jdf.queryExecution().optimizedPlan().toString()
     assert "c123" not in plan and moved in " ".join(s.getStatement() for s in loaded.stages if hasattr(s, "getStatement"))
+
+
+def test_rows_alike_are_fitted_as_one_with_their_weights(spark):
+    rows = [("w", "s", i, f"c{i % 3}", "NOITE" if i % 2 else "MANHA", float(1 + i % 5), 1.0 + i % 2) for i in range(3000)]
+    train = spark.createDataFrame(rows, "workbook string, sheet string, row_no int, H3_INDEX string, SAZON_PERIODO string, "
+                                        "LABEL_PESO_RISCO double, weight double")
+    alike = model.rows_alike(train)
+    assert (alike.count(), *alike.agg(F.sum("weight"), F.sum("rows")).first()) == (30, 4500.0, 3000)
+    fitted, meta = model.fit_tweedie(train)
+    # At the optimum of a log-linear fit the weighted residuals, divided by the mean to the power less one, add up to nothing.
+    scored = model.score(fitted, train)
+    power = model.TWEEDIE_POWER - 1
+    residual, size = scored.agg(F.sum(F.expr(f"weight * (LABEL_PESO_RISCO - prediction) / power(prediction, {power})")), F.sum(F.expr(f"weight * LABEL_PESO_RISCO / power(prediction, {power})"))).first()
+    assert abs(residual) < 1e-6 * size
+    assert meta["means"][meta["owners"].index("SAZON_PERIODO")] == pytest.approx(0.5)
