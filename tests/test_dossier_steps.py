@@ -3,6 +3,7 @@ import datetime as dt
 
 import pytest
 
+from riskmesh.plans import jobs
 from riskmesh.operators import demography, dossier, features, model
 
 INCIDENT = ("workbook string, sheet string, row_no int, H3_INDEX string, DATAOCORRENCIA date, HORAOCORRENCIA string, "
@@ -95,3 +96,11 @@ def test_major_roads_by_exact_tag_within_the_box(spark):
             (4, "lines", [("highway", "primary")], outside), (5, "lines", [("lanes", "primary")], inside), (6, "lines", [], inside)]
     df = spark.createDataFrame(rows, "feature_id int, feature_type string, all_tags array<struct<key:string,value:string>>, geometry array<struct<lon:double,lat:double>>")
     assert [(r.feature_id, r.road_class) for r in demography.major_roads(df).collect()] == [(1, "trunk")]
+
+
+def test_scores_are_stored_once(spark, sf001, monkeypatch):
+    fitted = jobs.trained(spark, sf001)
+    kept = []
+    monkeypatch.setattr(fitted.lake, "materialize", lambda df: kept.append(df) or df)
+    scored = jobs.scored_rows(fitted.lake, fitted.model, fitted.training, fitted.lake.cell_year_stats)
+    assert len(kept) == 1 and scored.agg({"RISCO_PREDITO_IA": "max"}).first()[0] == 10.0
